@@ -81,3 +81,36 @@ def with_quantile_bucket(df: DataFrame, col: str, buckets: int, out_col: str = "
     staged = df.withColumn(src, F.col(col).cast("double"))
     out = Bucketizer(splits=splits, inputCol=src, outputCol=out_col, handleInvalid="keep").transform(staged)
     return out.drop(src)
+
+
+def exact_quantiles(df: DataFrame, group_cols, value_col: str, quantiles, buckets: int = 128,
+                    accuracy: int = 10000) -> DataFrame:
+    """Exact linearly interpolated quantiles per group, without gathering a group in one task.
+
+    For n values the q-quantile sits at position ``h = q * (n - 1)`` from 0 and is
+    ``v[floor(h)] + (h - floor(h)) * (v[floor(h) + 1] - v[floor(h)])``. Positions come
+    from ``positions`` with buckets between approximate per-group quantiles, so each
+    window holds about ``1 / buckets`` of a group. Returns ``(group..., quantile, value)``
+    for groups with at least one non-null value.
+    """
+    g = list(group_cols)
+    vals = df.where(F.col(value_col).isNotNull()).select(*g, F.col(value_col).cast("double").alias("_v"))
+    probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    stats = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", probs, accuracy).alias("_b"))
+    joined = vals.join(stats, g) if g else vals.crossJoin(stats)
+    joined = joined.withColumn("_bk", F.aggregate("_b", F.lit(0), lambda acc, x: acc + F.when(F.col("_v") > x, 1).otherwise(0)))
+    ranked = positions(joined.drop("_b"), g, ["_v"], F.col("_bk"), "_pos")
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    want = stats.select(*g, "_n", F.explode(qs).alias("quantile"))
+    want = want.withColumn("_h", F.col("quantile") * (F.col("_n") - 1)).withColumn("_lo", F.floor("_h"))
+    want = want.select(*g, "quantile", (F.col("_h") - F.col("_lo")).alias("_frac"), F.explode(F.array(
+        F.struct(F.lit(0).alias("_side"), F.col("_lo").alias("_p")),
+        F.struct(F.lit(1).alias("_side"), F.least(F.col("_lo") + 1, F.col("_n") - 1).alias("_p")))).alias("_t"))
+    want = want.select(*[F.col(c).alias(f"_w_{c}") for c in g], "quantile", "_frac", "_t._side", "_t._p")
+    # ``want`` has two rows per group and quantile, so it is broadcast.
+    cond = [F.col(c) == F.col(f"_w_{c}") for c in g] + [F.col("_pos") == F.col("_p")]
+    picked = ranked.join(F.broadcast(want), cond)
+    agg = picked.groupBy(*g, "quantile").agg(
+        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_a"),
+        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_z"), F.max("_frac").alias("_frac"))
+    return agg.select(*g, "quantile", (F.col("_a") + F.col("_frac") * (F.col("_z") - F.col("_a"))).alias("value"))
