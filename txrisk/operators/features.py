@@ -38,33 +38,29 @@ def add_velocity(df: DataFrame, windows: dict | None = None, user_col: str = "us
     A row at time t counts the user's rows in ``(t - width, t)`` plus the rows at
     exactly t whose ``id_col`` is not greater than its own. Rows without a user or
     time get 0 and are never counted. ``id_col`` must be unique.
+
+    One pass: every valid row is emitted twice by ``explode``, itself in its bucket and
+    a context copy in the next bucket; rows without a user or time go to partitions of
+    their own, spread by a hash of the id.
     """
     windows = windows or VELOCITY_WINDOWS
     width = max(windows.values())
-    cols = df.columns
     us = epoch_micros(time_col)
     valid = F.col(user_col).isNotNull() & F.col(time_col).isNotNull()
-
-    rows = df.where(valid).select(*cols, us.alias("_us"), F.lit(False).alias("_ctx"))
-    rows = rows.withColumn("_b", F.floor(F.col("_us") / width))
-    # Context copies carry only what the window needs, into the following bucket.
-    ctx = rows.select(
-        *[F.col(c) if c in (user_col, id_col) else F.lit(None).cast(df.schema[c].dataType).alias(c) for c in cols],
-        "_us", F.lit(True).alias("_ctx"), (F.col("_b") + 1).alias("_b"),
-    )
-    both = rows.unionByName(ctx)
-    part = Window.partitionBy(user_col, "_b").orderBy("_us")
-    ties = Window.partitionBy(user_col, "_b", "_us")
-    tie_rank = Window.partitionBy(user_col, "_b", "_us").orderBy(id_col)
+    b = F.floor(us / width)
+    spread = F.pmod(F.xxhash64(F.col(id_col)), F.lit(4096))
+    copies = F.when(valid, F.array(F.struct(b.alias("_b"), F.lit(False).alias("_ctx")),
+                                   F.struct((b + 1).alias("_b"), F.lit(True).alias("_ctx")))) \
+        .otherwise(F.array(F.struct(spread.alias("_b"), F.lit(False).alias("_ctx"))))
+    staged = df.select("*", us.alias("_us"), valid.alias("_valid"), F.inline(copies))
+    keys = [user_col, "_b", "_valid"]
+    part = Window.partitionBy(*keys).orderBy("_us")
+    ties = Window.partitionBy(*keys, "_us")
+    tie_rank = Window.partitionBy(*keys, "_us").orderBy(id_col)
     later_ties = F.count(F.lit(1)).over(ties) - F.row_number().over(tie_rank)
-    counted = both.select(
-        "*",
-        *[(F.count(F.lit(1)).over(part.rangeBetween(-(w - 1), 0)) - later_ties).alias(name)
-          for name, w in windows.items()],
-    ).where(~F.col("_ctx")).drop("_us", "_ctx", "_b")
-
-    rest = df.where(~valid).select("*", *[F.lit(0).cast("bigint").alias(n) for n in windows])
-    return counted.unionByName(rest)
+    counts = [F.when(F.col("_valid"), F.count(F.lit(1)).over(part.rangeBetween(-(w - 1), 0)) - later_ties)
+              .otherwise(F.lit(0)).cast("bigint").alias(name) for name, w in windows.items()]
+    return staged.select(*df.columns, "_ctx", *counts).where(~F.col("_ctx")).drop("_ctx")
 
 
 def add_identity_counts(df: DataFrame, counts: dict | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, features, geo
-from ..session import new_work_dir
+from ..session import new_work_dir, shared_dir
 from ..sources import tables
 from ..sources.tables import read_table
 
@@ -31,6 +31,16 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from the stored copy.
+
+    Used where several later branches read the same intermediate rows; it also cuts the
+    lineage, so a lost executor does not recompute the stages before it.
+    """
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def cleaned_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases after the standard cleaning."""
     return cleaning.clean_transactions(read_table(spark, data_dir, "purchases"))
@@ -51,8 +61,13 @@ def geolocated_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Geolocated purchases with the eight behavioural features (lazy; not written)."""
-    return features.add_fraud_features(geolocated_purchases(spark, data_dir)).select(*ENRICHED_COLUMNS)
+    """Geolocated purchases with the eight behavioural features.
+
+    The geolocated rows are materialised first, since the velocity window and the
+    three shared-identity counts each read them.
+    """
+    geo_rows = materialize(spark, geolocated_purchases(spark, data_dir))
+    return features.add_fraud_features(geo_rows).select(*ENRICHED_COLUMNS)
 
 
 def row_count(df: DataFrame) -> int:

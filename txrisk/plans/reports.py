@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ..operators import cleaning, features, geo, profiling
 from ..sources.schemas import FEED_TEXT_FIELDS
 from ..sources.tables import read_table
-from .common import (clean_ranges, cleaned_purchases, enriched_purchases, geolocated_purchases, out_folder,
-                     write_and_read)
+from .common import (clean_ranges, cleaned_purchases, enriched_purchases, geolocated_purchases, materialize,
+                     out_folder, write_and_read)
 
 NUMERIC_FEED_FIELDS = ["purchase_value", "age", "ip_address"]
 FEED_KEY = ["feed_file", "line_no", "received_at"]
@@ -198,13 +198,13 @@ def velocity_24h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.add_identity_counts(cleaned_purchases(spark, data_dir)).select(
+    return features.add_identity_counts(materialize(spark, cleaned_purchases(spark, data_dir))).select(
         "purchase_id", *features.IDENTITY_COUNTS)
 
 
 def fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.add_fraud_features(cleaned_purchases(spark, data_dir)).select(
-        "purchase_id", *features.FEATURE_COLUMNS)
+    rows = materialize(spark, cleaned_purchases(spark, data_dir))
+    return features.add_fraud_features(rows).select("purchase_id", *features.FEATURE_COLUMNS)
 
 
 def fraud_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
