@@ -49,7 +49,7 @@ def build_estimator(name: str, n_rows_weight: float | None = None, **params):
         return LogisticRegression(**base)
     if key == "random_forest":
         base = dict(numTrees=400, maxDepth=12, minInstancesPerNode=30, featureSubsetStrategy="sqrt",
-                    weightCol="_weight", **common)
+                    weightCol="_weight", maxMemoryInMB=512, cacheNodeIds=True, **common)
         base.update(params)
         return RandomForestClassifier(**base)
     if key == "xgboost":
@@ -133,23 +133,30 @@ def f1_at_half(scored: DataFrame) -> float:
 
 
 def cross_validate(rows: DataFrame, folds: DataFrame, name: str, candidates: list, to_params=forest_params,
-                   key: str = "row_id", target: str = "class") -> list:
+                   key: str = "row_id", target: str = "class", parallelism: int = 4) -> list:
     """Per candidate and fold: F1 on the training folds and on the held-out fold.
 
-    ``folds`` maps ``key`` to ``fold``. Returns dicts with candidate index, parameters,
-    fold, train_score and test_score.
+    ``folds`` maps ``key`` to ``fold``. Fits run as concurrent Spark jobs over one
+    cached input (``parallelism`` at a time). Returns dicts with candidate index,
+    parameters, fold, train_score and test_score, in candidate and fold order.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     data = rows.join(folds.select(key, "fold"), key).cache()
     fold_ids = sorted(r["fold"] for r in data.select("fold").distinct().collect())
-    results = []
-    for ci, cand in enumerate(candidates):
-        params = to_params(cand)
-        for f in fold_ids:
-            train, test = data.where(F.col("fold") != f), data.where(F.col("fold") == f)
-            model = fit(name, train, target, **params)
-            results.append({"candidate": ci, "params": {k: "None" if v is None else str(v) for k, v in cand.items()},
-                            "fold": f, "train_score": f1_at_half(score(model, train, (key,), target)),
-                            "test_score": f1_at_half(score(model, test, (key,), target))})
+
+    def run(task):
+        ci, f = task
+        cand = candidates[ci]
+        train, test = data.where(F.col("fold") != f), data.where(F.col("fold") == f)
+        model = fit(name, train, target, **to_params(cand))
+        return {"candidate": ci, "params": {k: "None" if v is None else str(v) for k, v in cand.items()},
+                "fold": f, "train_score": f1_at_half(score(model, train, (key,), target)),
+                "test_score": f1_at_half(score(model, test, (key,), target))}
+
+    tasks = [(ci, f) for ci in range(len(candidates)) for f in fold_ids]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(run, tasks))
     data.unpersist()
     return results
 

@@ -172,3 +172,8 @@ def export_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
     for r in results[1:]:
         out = out.unionByName(r)
     return out
+
+
+def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of logged cross-validated searches: fold means and spread, rank, best candidate."""
+    return selection.cv_summary(read_table(spark, data_dir, "tuning_scores"))

@@ -242,3 +242,24 @@ SELECT 'fraud_ecommerce' AS registered_name, best.run_id AS challenger_run_id, b
               THEN 'New model outperformed Production. Promotion completed.'
             ELSE 'New model did not outperform Production. No promotion.' END AS message
 FROM best LEFT JOIN ch ON true"""
+
+CV_SUMMARY = """WITH rows AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY search_id, candidate, fold) AS rn FROM tuning_scores) WHERE rn = 1
+),
+per AS (
+  SELECT search_id, candidate, any_value(model_name) AS model_name, any_value(params) AS params, count(*) AS folds,
+         CASE WHEN count(*) FILTER (WHERE test_score IS NULL OR isnan(test_score)) = 0 THEN avg(test_score) END
+           AS mean_test_score,
+         CASE WHEN count(*) FILTER (WHERE test_score IS NULL OR isnan(test_score)) = 0 THEN stddev_pop(test_score) END
+           AS std_test_score,
+         CASE WHEN count(*) FILTER (WHERE train_score IS NULL OR isnan(train_score)) = 0 THEN avg(train_score) END
+           AS mean_train_score
+  FROM rows GROUP BY search_id, candidate
+)
+SELECT *, rank_test_score = 1 AS is_best FROM (
+  SELECT *, CAST(CASE WHEN mean_test_score IS NULL
+                      THEN count(mean_test_score) OVER (PARTITION BY search_id) + 1
+                      ELSE rank() OVER (PARTITION BY search_id ORDER BY mean_test_score DESC NULLS LAST) END
+                 AS INTEGER) AS rank_test_score
+  FROM per)"""

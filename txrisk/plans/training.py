@@ -181,13 +181,23 @@ def train_boosted_balanced(spark: SparkSession, data_dir: str, out_dir: str | No
     return _train_resampled(spark, data_dir, out_dir, "lightgbm", "train_boosted_balanced")
 
 
-def out_of_fold(name: str, rows: DataFrame, folds: DataFrame, key: str = "purchase_id", **params) -> DataFrame:
-    """Each row scored by the model fitted on the other folds; ``fold``, ``y_true``, ``y_proba``."""
-    data = rows.join(folds.select(key, "fold"), key)
-    parts = []
-    for f in sorted(r["fold"] for r in folds.select("fold").distinct().collect()):
+def out_of_fold(name: str, rows: DataFrame, folds: DataFrame, key: str = "purchase_id", parallelism: int = 5,
+                **params) -> DataFrame:
+    """Each row scored by the model fitted on the other folds; ``fold``, ``y_true``, ``y_proba``.
+
+    The fold fits run as concurrent Spark jobs over one cached input.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    data = rows.join(folds.select(key, "fold"), key).cache()
+    fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
+
+    def run(f):
         model = models.fit(name, data.where(F.col("fold") != f), **params)
-        parts.append(models.score(model, data.where(F.col("fold") == f), (key, "fold")))
+        return models.score(model, data.where(F.col("fold") == f), (key, "fold"))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(run, fold_ids))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -282,3 +292,129 @@ def feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None =
     model = models.fit("random_forest", p["resampled"])
     names = [r["sanitized_name"] for r in pp.sanitize_names(spark, p["encoder"].column_names()).orderBy("column_index").collect()]
     return models.importance_table(spark, model, names, top_n)
+
+
+# --- train, evaluate, compare, promote ---------------------------------------------------
+
+RUNS_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType()), T.StructField("model_name", T.StringType()),
+    T.StructField("profile_name", T.StringType()), T.StructField("threshold", T.DoubleType()),
+    *[T.StructField(m, T.DoubleType()) for m in
+      ("precision", "recall", "f1", "auc_pr", "roc_auc", "business_score", "total_score")],
+    T.StructField("params", T.MapType(T.StringType(), T.StringType())),
+])
+
+
+def evaluate_model(spark: SparkSession, name: str, train: DataFrame, test: DataFrame, folder: str,
+                   profile: str = "ecommerce", key: str = "purchase_id", train_key: str = "purchase_id",
+                   **params) -> DataFrame:
+    """Fit one model, pick its threshold from 5-fold out-of-fold scores, evaluate on the test rows.
+
+    Writes the model (and checks that it reloads), appends one row of metrics and
+    parameters to ``<folder>/runs``, writes the test scores, and returns the run's row.
+    """
+    if name.lower() not in models.MODEL_NAMES:
+        raise ValueError(f"unknown model {name!r}; expected one of {models.MODEL_NAMES}")
+    prof = ev.PROFILES[profile]
+    fp_cost, fn_cost = prof["costs"]
+    run_id = uuid.uuid4().hex
+    model = models.fit(name, train, **params)
+    path = f"{folder}/models/{run_id}"
+    model.write().overwrite().save(path)
+    model = type(model).load(path)
+    folds = pp.stratified_folds(train, 5, key=train_key)
+    oof = out_of_fold(name, train, folds, train_key, **params).withColumn("run_id", F.lit(run_id))
+    sweep = ev.threshold_sweep(oof, ["run_id"], 200, fp_cost, fn_cost)
+    best = (ev.best_threshold_metric(sweep, ["run_id"], "f1") if prof["threshold"] == "metric"
+            else ev.best_threshold_cost(sweep, ["run_id"]))
+    threshold = float(best.first()["threshold"])
+    scores = models.score(model, test, (key,)).withColumn("run_id", F.lit(run_id)).withColumn(
+        "model_name", F.lit(name.lower()))
+    scores = write_and_read(spark, scores, f"{folder}/scores/{run_id}")
+    metrics = selection.run_scores(scores, profile, ["run_id", "model_name"], threshold).first()
+    logged = {k: str(v) for k, v in {"threshold": threshold, "profile": profile, "cv_folds": 5, **params}.items()}
+    row = (run_id, name.lower(), profile, threshold, *[float(metrics[m]) for m in
+           ("precision", "recall", "f1", "auc_pr", "roc_auc", "business_score", "total_score")], logged)
+    run = spark.createDataFrame([row], RUNS_SCHEMA)
+    run.write.mode("append").parquet(f"{folder}/runs")
+    return run
+
+
+def train_and_evaluate(spark: SparkSession, data_dir: str, model_name: str = "logistic_regression",
+                       out_dir: str | None = None) -> DataFrame:
+    """One named classifier on the enriched purchases: fit, out-of-fold threshold, test metrics, logged run.
+
+    The logistic regression trains on the original training rows; the tree ensembles on
+    the oversampled rows.
+    """
+    if model_name.lower() not in models.MODEL_NAMES:
+        raise ValueError(f"unknown model {model_name!r}; expected one of {models.MODEL_NAMES}")
+    folder = out_folder(spark, out_dir, "train_and_evaluate")
+    p = _prepared(spark, data_dir, folder, resample=model_name.lower() != "logistic_regression")
+    if model_name.lower() == "logistic_regression":
+        train, key = p["train"], "purchase_id"
+    else:
+        train, key = p["resampled"], "row_id"
+    run = evaluate_model(spark, model_name, train, p["test"], folder, "ecommerce", train_key=key)
+    return run.select("run_id", "model_name", "threshold", "precision", "recall", "f1", "auc_pr", "roc_auc",
+                      "business_score", "total_score")
+
+
+def compare_and_promote(spark: SparkSession, runs: DataFrame, registry: DataFrame, model_runs: DataFrame,
+                        champion_scores: DataFrame | None, registered_name: str, margin: float) -> DataFrame:
+    """Rank new runs by total score and decide on promotion against the registry's champion."""
+    board = selection.score_models(runs.withColumn("performance_score", F.col("total_score") - F.col("business_score"))
+                                   .withColumn("cost_score", F.col("business_score")), ["run_id", "model_name"])
+    stages = selection.registry_current_stages(registry, model_runs)
+    best = board.where("rank = 1").select("run_id", "model_name", "total_score")
+    champ_board = champion_scores if champion_scores is not None else board.limit(0)
+    decision = selection.promotion_decision(best, champ_board, stages, registered_name, margin)
+    return board.join(runs.select("run_id", "threshold"), "run_id").crossJoin(F.broadcast(decision.select(
+        "challenger_run_id", "champion_version", "champion_score", "promote", "message"))).select(
+        "rank", "run_id", "model_name", "threshold", "performance_score", "cost_score", "total_score",
+        (F.col("promote") & (F.col("run_id") == F.col("challenger_run_id"))).alias("promoted"),
+        "champion_version", "champion_score", "message").orderBy("rank")
+
+
+def _train_all(spark, p, folder, profile, test_key="purchase_id", parallelism=4):
+    from concurrent.futures import ThreadPoolExecutor
+
+    def run(name):
+        if name == "logistic_regression":
+            return evaluate_model(spark, name, p["train"], p["test"], folder, profile, test_key, p.get("train_key", test_key))
+        return evaluate_model(spark, name, p["resampled"], p["test"], folder, profile, test_key, "row_id")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        runs = list(pool.map(run, models.MODEL_NAMES))
+    out = runs[0]
+    for r in runs[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def train_compare_promote(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          registered_name: str = "fraud_ecommerce") -> DataFrame:
+    """Train the four models on enriched purchases, rank them by total score and decide on promotion.
+
+    The champion is the registry's production version of ``registered_name``; its score
+    is the total score of its logged test scores. The promoted run's new stage and the
+    archived champion are appended to a copy of the registry log under the job folder.
+    """
+    folder = out_folder(spark, out_dir, "train_compare_promote")
+    p = _prepared(spark, data_dir, folder)
+    runs = write_and_read(spark, _train_all(spark, p, folder, "ecommerce"), f"{folder}/runs_table")
+    registry = read_table(spark, data_dir, "model_registry")
+    logged = selection.run_scores(read_table(spark, data_dir, "model_scores"), "ecommerce", ["run_id", "model_name"], 0.5)
+    result = compare_and_promote(spark, runs, registry, read_table(spark, data_dir, "model_runs"), logged,
+                                 registered_name, ev.PROFILES["ecommerce"]["margin"])
+    result = write_and_read(spark, result, f"{folder}/leaderboard")
+    decision = result.where("rank = 1").select(F.col("run_id").alias("challenger_run_id"),
+                                                F.col("promoted").alias("promote"), "champion_version")
+    stages = selection.registry_current_stages(registry, read_table(spark, data_dir, "model_runs"))
+    champ = stages.where((F.col("registered_name") == registered_name) & F.col("is_champion")).select(
+        F.col("version").alias("_v"), F.col("run_id").alias("_r"))
+    decision = decision.join(champ, decision["champion_version"] == champ["_v"], "left").select(
+        "challenger_run_id", "promote", "champion_version", F.col("_r").alias("champion_run_id"))
+    save(registry.unionByName(selection.stage_changes(decision, registry, registered_name)),
+         f"{folder}/model_registry", "parquet")
+    return result
