@@ -22,6 +22,12 @@ inner_nodes AS (
   SELECT n.*, l.cover AS cover_left, r.cover AS cover_right
   FROM nodes n JOIN nodes l ON l.model_name = n.model_name AND l.tree_id = n.tree_id AND l.node_id = n.left_child
                JOIN nodes r ON r.model_name = n.model_name AND r.tree_id = n.tree_id AND r.node_id = n.right_child
+  WHERE n.feature IN ('purchase_value', 'age', 'hour_of_day', 'time_since_signup') AND n.split_value IS NOT NULL
+    AND n.left_child <> n.node_id AND n.right_child <> n.node_id
+),
+leaf_nodes AS (
+  SELECT n.model_name, n.tree_id, n.node_id, coalesce(n.leaf_value, 0.0) AS leaf_value
+  FROM nodes n ANTI JOIN inner_nodes i ON i.model_name = n.model_name AND i.tree_id = n.tree_id AND i.node_id = n.node_id
 ),
 weights AS (
   SELECT model_name, tree_id, CASE WHEN model_name LIKE 'gbt%' THEN 2 * tree_weight
@@ -35,16 +41,16 @@ walk AS (
   UNION ALL
   SELECT w.purchase_id, w.model_name, w.tree_id,
          CASE WHEN (CASE i.feature WHEN 'purchase_value' THEN f.purchase_value WHEN 'age' THEN f.age
-                                   WHEN 'hour_of_day' THEN f.hour_of_day ELSE f.time_since_signup END) <= i.split_value
+                                   WHEN 'hour_of_day' THEN f.hour_of_day WHEN 'time_since_signup' THEN f.time_since_signup
+                                   END) <= i.split_value
               THEN i.left_child ELSE i.right_child END
   FROM walk w JOIN inner_nodes i ON i.model_name = w.model_name AND i.tree_id = w.tree_id AND i.node_id = w.node_id
               JOIN feat f ON f.purchase_id = w.purchase_id
 ),
 scored AS (
   SELECT w.model_name, w.purchase_id, sum(wt.scale * n.leaf_value) AS raw_output
-  FROM walk w JOIN nodes n ON n.model_name = w.model_name AND n.tree_id = w.tree_id AND n.node_id = w.node_id
+  FROM walk w JOIN leaf_nodes n ON n.model_name = w.model_name AND n.tree_id = w.tree_id AND n.node_id = w.node_id
               JOIN weights wt ON wt.model_name = w.model_name AND wt.tree_id = w.tree_id
-  WHERE n.left_child IS NULL
   GROUP BY w.model_name, w.purchase_id
 )"""
 
@@ -61,16 +67,16 @@ paths AS (
   UNION ALL
   SELECT i.model_name, i.tree_id, CASE WHEN side = 0 THEN i.left_child ELSE i.right_child END,
          list_append(p.path, {{'f': i.feature, 's': i.split_value, 'd': side,
-                               'r': CASE WHEN side = 0 THEN i.cover_left ELSE i.cover_right END
-                                    / (i.cover_left + i.cover_right)}})
+                               'r': CASE WHEN i.cover_left + i.cover_right = 0 THEN 0.5
+                                         ELSE CASE WHEN side = 0 THEN i.cover_left ELSE i.cover_right END
+                                              / (i.cover_left + i.cover_right) END}})
   FROM paths p JOIN inner_nodes i ON i.model_name = p.model_name AND i.tree_id = p.tree_id AND i.node_id = p.node_id,
        (VALUES (0), (1)) t(side)
 ),
 leaves AS (
   SELECT p.model_name, p.tree_id, p.node_id, p.path, n.leaf_value * wt.scale AS value
-  FROM paths p JOIN nodes n ON n.model_name = p.model_name AND n.tree_id = p.tree_id AND n.node_id = p.node_id
+  FROM paths p JOIN leaf_nodes n ON n.model_name = p.model_name AND n.tree_id = p.tree_id AND n.node_id = p.node_id
                JOIN weights wt ON wt.model_name = p.model_name AND wt.tree_id = p.tree_id
-  WHERE n.left_child IS NULL
 ),
 elements AS (
   SELECT model_name, tree_id, node_id, value, e.f AS f, e.s AS s, e.d AS d, e.r AS r

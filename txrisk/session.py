@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "txrisk") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "txrisk",
+                  driver_memory: str = "8g") -> SparkSession:
     """A local session with the settings this library expects.
 
     On a cluster, build the session with the cluster's own settings instead; the
@@ -18,6 +19,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "txris
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
