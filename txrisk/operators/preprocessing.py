@@ -187,8 +187,8 @@ def fit_encoder(df: DataFrame, numeric=NUMERIC_FEATURES, categorical=CATEGORICAL
     numeric, categorical = list(numeric), list(categorical)
     med = {r["feature"]: r["median"] for r in fit_medians(df, numeric).collect()}
     scales = {r["feature"]: r["scale"] for r in fit_scales(df, med, numeric).collect()}
-    modes = {r["feature"]: r["mode"] for r in fit_modes(df, categorical).collect()}
-    voc = fit_vocabulary(df, modes, categorical, min_frequency).collect()
+    modes = {r["feature"]: r["mode"] for r in fit_modes(df, categorical).collect()} if categorical else {}
+    voc = fit_vocabulary(df, modes, categorical, min_frequency).collect() if categorical else []
     vocab = {c: sorted(r["value"] for r in voc if r["feature"] == c and r["frequent"]) for c in categorical}
     rare = {c: sorted(r["value"] for r in voc if r["feature"] == c and not r["frequent"]) for c in categorical}
     vocab = {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in vocab.items()}

@@ -83,34 +83,86 @@ def with_quantile_bucket(df: DataFrame, col: str, buckets: int, out_col: str = "
     return out.drop(src)
 
 
-def exact_quantiles(df: DataFrame, group_cols, value_col: str, quantiles, buckets: int = 128,
-                    accuracy: int = 10000) -> DataFrame:
-    """Exact linearly interpolated quantiles per group, without gathering a group in one task.
+def exact_quantiles(df: DataFrame, group_cols, value_col: str, quantiles, buckets: int = 1024,
+                    final_rows: int = 50_000, max_passes: int = 16) -> DataFrame:
+    """Exact linearly interpolated quantiles per group, by histogram narrowing.
 
     For n values the q-quantile sits at position ``h = q * (n - 1)`` from 0 and is
-    ``v[floor(h)] + (h - floor(h)) * (v[floor(h) + 1] - v[floor(h)])``. Positions come
-    from ``positions`` with buckets between approximate per-group quantiles, so each
-    window holds about ``1 / buckets`` of a group. Returns ``(group..., quantile, value)``
-    for groups with at least one non-null value.
+    ``v[floor(h)] + (h - floor(h)) * (v[floor(h) + 1] - v[floor(h)])``. Each wanted
+    position is found by repeated passes: count the values of its value range in
+    ``buckets`` equal-width buckets (a filter and a hash aggregate), keep the bucket
+    holding the position, and stop when the range holds one distinct value or at most
+    ``final_rows`` rows, which are then fetched and ordered. No group is gathered in
+    one task; the driver only sees bucket counts and the final few rows.
+    Returns ``(group..., quantile, value)`` for groups with a non-null value.
     """
+    import math
+
     g = list(group_cols)
-    vals = df.where(F.col(value_col).isNotNull()).select(*g, F.col(value_col).cast("double").alias("_v"))
-    probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    stats = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", probs, accuracy).alias("_b"))
-    joined = vals.join(stats, g) if g else vals.crossJoin(stats)
-    joined = joined.withColumn("_bk", F.aggregate("_b", F.lit(0), lambda acc, x: acc + F.when(F.col("_v") > x, 1).otherwise(0)))
-    ranked = positions(joined.drop("_b"), g, ["_v"], F.col("_bk"), "_pos")
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    want = stats.select(*g, "_n", F.explode(qs).alias("quantile"))
-    want = want.withColumn("_h", F.col("quantile") * (F.col("_n") - 1)).withColumn("_lo", F.floor("_h"))
-    want = want.select(*g, "quantile", (F.col("_h") - F.col("_lo")).alias("_frac"), F.explode(F.array(
-        F.struct(F.lit(0).alias("_side"), F.col("_lo").alias("_p")),
-        F.struct(F.lit(1).alias("_side"), F.least(F.col("_lo") + 1, F.col("_n") - 1).alias("_p")))).alias("_t"))
-    want = want.select(*[F.col(c).alias(f"_w_{c}") for c in g], "quantile", "_frac", "_t._side", "_t._p")
-    # ``want`` has two rows per group and quantile, so it is broadcast.
-    cond = [F.col(c) == F.col(f"_w_{c}") for c in g] + [F.col("_pos") == F.col("_p")]
-    picked = ranked.join(F.broadcast(want), cond)
-    agg = picked.groupBy(*g, "quantile").agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_a"),
-        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_z"), F.max("_frac").alias("_frac"))
-    return agg.select(*g, "quantile", (F.col("_a") + F.col("_frac") * (F.col("_z") - F.col("_a"))).alias("value"))
+    spark = df.sparkSession
+    vals = df.where(F.col(value_col).isNotNull()).select(*g, F.col(value_col).cast("double").alias("_v")).persist()
+    stats = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_a"), F.max("_v").alias("_b")).collect()
+    targets = {}  # (group key, position) -> [low, high, rows below low, resolved value]
+    wanted = []
+    for r in stats:
+        key = tuple(r[c] for c in g)
+        n = r["_n"]
+        for q in quantiles:
+            h = q * (n - 1)
+            lo = int(math.floor(h))
+            hi = min(lo + 1, n - 1)
+            wanted.append((key, q, lo, hi, h - lo))
+            for pos in (lo, hi):
+                targets.setdefault((key, pos), [r["_a"], r["_b"], 0, None])
+    key_schema = ", ".join(f"`{c}` {vals.schema[c].dataType.simpleString()}" for c in g)
+
+    def open_targets():
+        return [(k, t) for k, t in targets.items() if t[3] is None]
+
+    for _ in range(max_passes):
+        pending = open_targets()
+        if not pending:
+            break
+        fetch = []
+        for (key, pos), t in pending:
+            if t[0] == t[1]:
+                t[3] = t[0]
+        pending = open_targets()
+        if not pending:
+            break
+        rows = [(*key, i, t[0], t[1]) for i, ((key, pos), t) in enumerate(pending)]
+        tdf = spark.createDataFrame(rows, ", ".join(x for x in [key_schema, "_t int, _lo double, _hi double"] if x))
+        cond = [vals[c].eqNullSafe(tdf[c]) for c in g] + [vals["_v"] >= tdf["_lo"], vals["_v"] <= tdf["_hi"]]
+        j = vals.join(F.broadcast(tdf), cond)
+        width = (F.col("_hi") - F.col("_lo")) / buckets
+        bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
+        hist = j.groupBy("_t", bucket.alias("_k")).agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_mn"),
+                                                        F.max("_v").alias("_mx")).collect()
+        by_t: dict = {}
+        for h in hist:
+            by_t.setdefault(h["_t"], []).append((h["_k"], h["_c"], h["_mn"], h["_mx"]))
+        for i, ((key, pos), t) in enumerate(pending):
+            below = t[2]
+            for k, c, mn, mx in sorted(by_t.get(i, [])):
+                if below + c > pos:
+                    t[0], t[1], t[2] = mn, mx, below
+                    if mn == mx:
+                        t[3] = mn
+                    elif c <= final_rows:
+                        fetch.append(((key, pos), t))
+                    break
+                below += c
+        for (key, pos), t in fetch:
+            cond = [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(g, key)]
+            sel = vals.where((F.col("_v") >= t[0]) & (F.col("_v") <= t[1]))
+            for c in cond:
+                sel = sel.where(c)
+            ordered = sorted(r["_v"] for r in sel.select("_v").collect())
+            t[3] = ordered[pos - t[2]]
+    vals.unpersist()
+    out = []
+    for key, q, lo, hi, frac in wanted:
+        a, b = targets[(key, lo)][3], targets[(key, hi)][3]
+        out.append((*key, float(q), a + frac * (b - a)))
+    schema = ", ".join(x for x in [key_schema, "quantile double, value double"] if x)
+    return spark.createDataFrame(out, schema)

@@ -11,13 +11,14 @@ from .reports_sql import CLEAN_CTE
 
 FEATURE_INDEX = "CASE f WHEN 'purchase_value' THEN 0 WHEN 'age' THEN 1 WHEN 'hour_of_day' THEN 2 ELSE 3 END"
 
-TREES_CTE = f"""{CLEAN_CTE},
+FEAT_CTE = f"""{CLEAN_CTE},
 feat AS (
   SELECT purchase_id, purchase_value, age, CAST(hour(purchase_time) AS DOUBLE) AS hour_of_day,
          (epoch_us(purchase_time) - epoch_us(signup_time)) / 1e6 AS time_since_signup
   FROM clean
-),
-nodes AS (SELECT DISTINCT * FROM tree_nodes),
+)"""
+
+NODES_CTE = """nodes AS (SELECT DISTINCT * FROM tree_nodes),
 inner_nodes AS (
   SELECT n.*, l.cover AS cover_left, r.cover AS cover_right
   FROM nodes n JOIN nodes l ON l.model_name = n.model_name AND l.tree_id = n.tree_id AND l.node_id = n.left_child
@@ -35,8 +36,9 @@ weights AS (
   FROM (SELECT DISTINCT model_name, tree_id, tree_weight FROM nodes WHERE node_id = 0)
 )"""
 
-SCORE_CTE = f"""{TREES_CTE},
-walk AS (
+TREES_CTE = f"{FEAT_CTE},\n{NODES_CTE}"
+
+WALK_CTE = """walk AS (
   SELECT f.purchase_id, n.model_name, n.tree_id, n.node_id FROM feat f, nodes n WHERE n.node_id = 0
   UNION ALL
   SELECT w.purchase_id, w.model_name, w.tree_id,
@@ -54,6 +56,8 @@ scored AS (
   GROUP BY w.model_name, w.purchase_id
 )"""
 
+SCORE_CTE = f"{TREES_CTE},\n{WALK_CTE}"
+
 SCORE_WITH_TREES = f"""WITH RECURSIVE {SCORE_CTE}
 SELECT model_name, purchase_id, raw_output,
        CASE WHEN model_name LIKE 'gbt%' THEN 1 / (1 + exp(-raw_output)) ELSE raw_output END AS fraud_probability

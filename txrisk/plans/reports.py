@@ -227,3 +227,29 @@ def card_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_amount_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.box_stats(read_table(spark, data_dir, "card_payments"), "amount")
+
+
+# --- file formats ---------------------------------------------------------------------
+
+def _round_trip(spark: SparkSession, data_dir: str, fmt: str, out_dir: str | None) -> DataFrame:
+    """Write purchases in ``fmt`` under the job folder and read them back with the declared schema."""
+    from ..sources import schemas, tables
+
+    folder = out_folder(spark, out_dir, f"purchases_{fmt}")
+    path = tables.save(read_table(spark, data_dir, "purchases"), f"{folder}/purchases.{fmt}", fmt)
+    return tables.load(spark, path, schemas.PURCHASES, fmt)
+
+
+def scan_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Purchases written as CSV with a header line and read back (empty text reads back as null)."""
+    return _round_trip(spark, data_dir, "csv", out_dir)
+
+
+def scan_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Purchases written as JSON Lines and read back."""
+    return _round_trip(spark, data_dir, "json", out_dir)
+
+
+def scan_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Purchases written as Parquet and read back."""
+    return _round_trip(spark, data_dir, "parquet", out_dir)

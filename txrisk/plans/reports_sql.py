@@ -316,3 +316,10 @@ SELECT CAST(n.day_of_week AS INTEGER) AS day_of_week, n.day_name, coalesce(c.tra
        coalesce(c.fraud_count, 0) AS fraud_count,
        CASE WHEN coalesce(c.transactions, 0) > 0 THEN 100.0 * c.fraud_count / c.transactions END AS fraud_pct
 FROM names n LEFT JOIN c ON n.day_of_week = c.day_of_week"""
+
+# CSV keeps no difference between empty text and a missing value: both read back as null.
+SCAN_CSV = """SELECT purchase_id, user_id, signup_time, purchase_time, purchase_value, nullif(device_id, '') AS device_id,
+       nullif(source, '') AS source, nullif(browser, '') AS browser, nullif(sex, '') AS sex, age, ip_address, class
+FROM purchases"""
+SCAN_JSON = "SELECT * FROM purchases"
+SCAN_PARQUET = "SELECT * FROM purchases"

@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from . import schemas
 
 FORMATS = ("parquet", "csv", "json")
+# CSV settings for exact round trips: header line, quoted fields keep their edge white space.
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _SUFFIXES = {".parquet": "parquet", ".pq": "parquet", ".csv": "csv", ".json": "json", ".jsonl": "json"}
 
 
@@ -48,8 +50,7 @@ def load(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None =
             require_columns(spark.read.parquet(path).schema, schema.fieldNames(), path)
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return (spark.read.schema(schema).option("header", True).option("escape", '"')
-                .option("mode", "FAILFAST").csv(path))
+        return (spark.read.schema(schema).options(**_CSV).option("mode", "FAILFAST").csv(path))
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
@@ -69,7 +70,7 @@ def save(df: DataFrame, path: str, fmt: str | None = None) -> str:
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        writer.options(**_CSV).csv(path)
     else:
         writer.json(path)
     return path
