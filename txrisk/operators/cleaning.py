@@ -83,16 +83,20 @@ def keep_first_per_key(df: DataFrame, key, order_col: str) -> DataFrame:
 
 def clean_transactions(df: DataFrame, string_columns=PURCHASE_STRING_COLUMNS,
                        numeric_columns=PURCHASE_NUMERIC_COLUMNS, key=PURCHASE_KEY,
-                       order_col: str = "purchase_id") -> DataFrame:
+                       order_col: str = "purchase_id", keep=None) -> DataFrame:
     """The standard cleaning of purchases.
 
     Strip white space from ``string_columns``, turn empty strings into nulls, NaN in
     ``numeric_columns`` into nulls, then keep one row per ``key`` (nulls counting as
-    equal): the one with the smallest ``order_col``.
+    equal): the one with the smallest ``order_col``. With ``keep``, only those columns
+    (plus the key and ``order_col``) are carried, so the scan reads no other column.
     """
     require_columns(df.schema, [*string_columns, *numeric_columns, *key, order_col], "purchases")
-    exprs = {c: empty_to_null(strip_ws(c)) for c in string_columns}
-    exprs.update({c: nan_to_null(c) for c in numeric_columns})
+    if keep is not None:
+        wanted = set([order_col, *key, *keep])
+        df = df.select(*[c for c in df.columns if c in wanted])
+    exprs = {c: empty_to_null(strip_ws(c)) for c in string_columns if c in df.columns}
+    exprs.update({c: nan_to_null(c) for c in numeric_columns if c in df.columns})
     return keep_first_per_key(_replace(df, exprs), key, order_col)
 
 

@@ -41,9 +41,9 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def cleaned_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases after the standard cleaning."""
-    return cleaning.clean_transactions(read_table(spark, data_dir, "purchases"))
+def cleaned_purchases(spark: SparkSession, data_dir: str, keep=None) -> DataFrame:
+    """Purchases after the standard cleaning (only the ``keep`` columns and the key, when given)."""
+    return cleaning.clean_transactions(read_table(spark, data_dir, "purchases"), keep=keep)
 
 
 def clean_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +51,12 @@ def clean_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.clean_ip_ranges(read_table(spark, data_dir, "ip_ranges"))
 
 
-def geolocated_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def geolocated_purchases(spark: SparkSession, data_dir: str, keep=None) -> DataFrame:
     """Cleaned purchases with a valid IPv4 address, its whole-number form and its country.
 
     The country is looked up with the raw address, fraction included.
     """
-    rows = geo.normalize_ip(cleaned_purchases(spark, data_dir))
+    rows = geo.normalize_ip(cleaned_purchases(spark, data_dir, None if keep is None else ["ip_address", *keep]))
     return geo.map_ip_to_country(rows, clean_ranges(spark, data_dir), ip_col="ip_address")
 
 

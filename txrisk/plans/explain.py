@@ -13,7 +13,8 @@ ID = ["purchase_id"]
 
 
 def _inputs(spark: SparkSession, data_dir: str, only=None):
-    rows = features.add_time_features(cleaned_purchases(spark, data_dir)).select("purchase_id", *trees.FEATURES)
+    clean = cleaned_purchases(spark, data_dir, ["signup_time", "age"])
+    rows = features.add_time_features(clean).select("purchase_id", *trees.FEATURES)
     models = trees.load_ensembles(read_table(spark, data_dir, "tree_nodes"))
     if only is not None:
         models = {k: v for k, v in models.items() if k in only}

@@ -98,23 +98,23 @@ def ip_ranges_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned purchases with a valid IPv4 number and its whole-number form."""
-    return geo.normalize_ip(cleaned_purchases(spark, data_dir)).select("purchase_id", "ip_address", "ip_int")
+    return geo.normalize_ip(cleaned_purchases(spark, data_dir, ["ip_address"])).select("purchase_id", "ip_address", "ip_int")
 
 
 def ip_country_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country of every cleaned purchase with a valid address."""
-    return geolocated_purchases(spark, data_dir).select("purchase_id", "ip_address", "country")
+    return geolocated_purchases(spark, data_dir, ["ip_address"]).select("purchase_id", "ip_address", "country")
 
 
 def ip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of geolocated purchases with a known country."""
-    return geo.ip_coverage(geolocated_purchases(spark, data_dir))
+    return geo.ip_coverage(geolocated_purchases(spark, data_dir, ["ip_address"]))
 
 
 # --- fraud by country -----------------------------------------------------------------
 
 def country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.country_fraud_stats(geolocated_purchases(spark, data_dir))
+    return profiling.country_fraud_stats(geolocated_purchases(spark, data_dir, ["class"]))
 
 
 def fraud_country_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -137,7 +137,7 @@ def top_countries_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = geolocated_purchases(spark, data_dir)
+    rows = geolocated_purchases(spark, data_dir, ["class"])
     return profiling.country_overview(rows, profiling.country_fraud_stats(rows), top_n=10, min_transactions=100)
 
 
@@ -148,27 +148,28 @@ def country_volume_split(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- distributions ------------------------------------------------------------------
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.class_distribution(cleaned_purchases(spark, data_dir))
+    return profiling.class_distribution(cleaned_purchases(spark, data_dir, ["class"]))
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.numeric_summary(cleaned_purchases(spark, data_dir), ["purchase_value", "age"])
+    return profiling.numeric_summary(cleaned_purchases(spark, data_dir, ["age"]), ["purchase_value", "age"])
 
 
 def numeric_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.numeric_histogram(cleaned_purchases(spark, data_dir), ["purchase_value", "age"], 50)
+    return profiling.numeric_histogram(cleaned_purchases(spark, data_dir, ["age"]), ["purchase_value", "age"], 50)
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.box_stats(cleaned_purchases(spark, data_dir), "purchase_value")
+    return profiling.box_stats(cleaned_purchases(spark, data_dir, ["class"]), "purchase_value")
 
 
 def density_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.density_by_class(cleaned_purchases(spark, data_dir), "purchase_value")
+    return profiling.density_by_class(cleaned_purchases(spark, data_dir, ["class"]), "purchase_value")
 
 
 def category_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.category_top_values(cleaned_purchases(spark, data_dir), ["source", "browser", "sex", "device_id"], 20)
+    cols = ["source", "browser", "sex", "device_id"]
+    return profiling.category_top_values(cleaned_purchases(spark, data_dir, cols), cols, 20)
 
 
 def numeric_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,37 +179,40 @@ def numeric_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- time features and trends -------------------------------------------------------------
 
 def time_since_signup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.add_time_features(cleaned_purchases(spark, data_dir)).select("purchase_id", "time_since_signup")
+    rows = cleaned_purchases(spark, data_dir, ["signup_time"])
+    return features.add_time_features(rows).select("purchase_id", "time_since_signup")
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.add_time_features(cleaned_purchases(spark, data_dir)).select("purchase_id", "hour_of_day", "day_of_week")
+    rows = cleaned_purchases(spark, data_dir, ["signup_time"])
+    return features.add_time_features(rows).select("purchase_id", "hour_of_day", "day_of_week")
 
 
 def velocity_1h(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = features.add_velocity(cleaned_purchases(spark, data_dir),
+    df = features.add_velocity(cleaned_purchases(spark, data_dir, []),
                                {"tx_count_user_id_1h": features.VELOCITY_WINDOWS["tx_count_user_id_1h"]})
     return df.select("purchase_id", "tx_count_user_id_1h")
 
 
 def velocity_24h(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = features.add_velocity(cleaned_purchases(spark, data_dir),
+    df = features.add_velocity(cleaned_purchases(spark, data_dir, []),
                                {"tx_count_user_id_24h": features.VELOCITY_WINDOWS["tx_count_user_id_24h"]})
     return df.select("purchase_id", "tx_count_user_id_24h")
 
 
 def identity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.add_identity_counts(materialize(spark, cleaned_purchases(spark, data_dir))).select(
+    rows = materialize(spark, cleaned_purchases(spark, data_dir, ["device_id", "ip_address"]))
+    return features.add_identity_counts(rows).select(
         "purchase_id", *features.IDENTITY_COUNTS)
 
 
 def fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = materialize(spark, cleaned_purchases(spark, data_dir))
+    rows = materialize(spark, cleaned_purchases(spark, data_dir, ["signup_time", "device_id", "ip_address"]))
     return features.add_fraud_features(rows).select("purchase_id", *features.FEATURE_COLUMNS)
 
 
 def fraud_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.fraud_over_time(cleaned_purchases(spark, data_dir))
+    return profiling.fraud_over_time(cleaned_purchases(spark, data_dir, ["class"]))
 
 
 def fraud_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
