@@ -12,6 +12,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .ranking import exact_quantiles
+
 UNKNOWN = "Unknown"
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
@@ -84,17 +86,23 @@ def _unpivot(df: DataFrame, columns, value_name: str = "value", cast: str = "dou
         F.struct(F.lit(c).alias("column"), F.col(c).cast(cast).alias(value_name)) for c in columns])))
 
 
+def _quartiles(long: DataFrame, group: str, value: str, names=("p25", "p50", "p75")) -> DataFrame:
+    """Exact interpolated quartiles per group, one row per group with three columns."""
+    q = exact_quantiles(long, [group], value, [0.25, 0.5, 0.75])
+    return q.groupBy(group).agg(*[F.max(F.when(F.col("quantile") == p, F.col("value"))).alias(n)
+                                  for p, n in zip((0.25, 0.5, 0.75), names)])
+
+
 def numeric_summary(df: DataFrame, columns) -> DataFrame:
     """Per column over non-null values: count, mean, sample std, min, exact interpolated quartiles, max."""
     long = _unpivot(df, columns).where(F.col("value").isNotNull())
     stats = long.groupBy("column").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-        F.max("value").alias("max"))
+        F.min("value").alias("min"), F.max("value").alias("max"))
     spine = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
-    out = spine.join(stats, "column", "left")
+    out = spine.join(stats, "column", "left").join(_quartiles(long, "column", "value"), "column", "left")
     return out.select("column", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min",
-                      F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
+                      "p25", "p50", "p75", "max")
 
 
 def equal_width_histogram(df: DataFrame, value_col: str, bins: int, group_cols=()) -> DataFrame:
@@ -139,10 +147,8 @@ def box_stats(df: DataFrame, value_col: str, class_col: str = "class") -> DataFr
     vals = df.where(F.col(value_col).isNotNull()).select(F.col(value_col).cast("double").alias("v"),
                                                          F.col(class_col).cast("string").alias("_c"))
     tagged = vals.select("v", F.explode(F.array(F.lit("all"), F.col("_c"))).alias("group"))
-    q = tagged.groupBy("group").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    q = q.select("group", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    n = tagged.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
+    q = n.join(_quartiles(tagged, "group", "v", ("q1", "median", "q3")), "group")
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence, hi_fence = F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr")
     # No value lies between a fence and its whisker, so outliers are the values beyond the fences.
