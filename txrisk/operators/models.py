@@ -49,7 +49,7 @@ def build_estimator(name: str, n_rows_weight: float | None = None, **params):
         return LogisticRegression(**base)
     if key == "random_forest":
         base = dict(numTrees=400, maxDepth=12, minInstancesPerNode=30, featureSubsetStrategy="sqrt",
-                    weightCol="_weight", maxMemoryInMB=512, cacheNodeIds=True, **common)
+                    weightCol="_weight", cacheNodeIds=True, **common)
         base.update(params)
         return RandomForestClassifier(**base)
     if key == "xgboost":
