@@ -257,3 +257,59 @@ def scan_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 def scan_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Purchases written as Parquet and read back."""
     return _round_trip(spark, data_dir, "parquet", out_dir)
+
+
+def _sink(spark: SparkSession, data_dir: str, fmt: str, out_dir: str | None) -> DataFrame:
+    from ..sources import tables
+
+    folder = out_folder(spark, out_dir, f"purchases_{fmt}")
+    rows = read_table(spark, data_dir, "purchases")
+    path = tables.save(rows, f"{folder}/purchases.{fmt}", fmt)
+    written = spark.read.format(fmt).options(**({"header": True} if fmt == "csv" else {})).load(path)
+    return written.agg(F.count(F.lit(1)).alias("rows_written")).select(F.lit(fmt).alias("format"), "rows_written")
+
+
+def sink_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write purchases as CSV with a header line (replacing the folder); one row with the rows written."""
+    return _sink(spark, data_dir, "csv", out_dir)
+
+
+def sink_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write purchases as JSON Lines (replacing the folder); one row with the rows written."""
+    return _sink(spark, data_dir, "json", out_dir)
+
+
+def sink_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write purchases as Parquet (replacing the folder); one row with the rows written."""
+    return _sink(spark, data_dir, "parquet", out_dir)
+
+
+def hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar_features(spark, data_dir).select("purchase_id", "hour_of_day")
+
+
+def day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar_features(spark, data_dir).select("purchase_id", "day_of_week")
+
+
+def _one_count(spark, data_dir, name):
+    key = features.IDENTITY_COUNTS[name]
+    rows = cleaned_purchases(spark, data_dir, [key])
+    return features.add_identity_counts(rows, {name: key}).select("purchase_id", name)
+
+
+def device_id_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _one_count(spark, data_dir, "device_id_count")
+
+
+def ip_address_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _one_count(spark, data_dir, "ip_address_count")
+
+
+def user_total_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _one_count(spark, data_dir, "user_total_transactions")
+
+
+def country_fraud_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, frauds and fraud rate per country (the report's rows, not written)."""
+    return country_stats(spark, data_dir)

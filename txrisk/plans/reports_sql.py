@@ -323,3 +323,13 @@ SCAN_CSV = """SELECT purchase_id, user_id, signup_time, purchase_time, purchase_
 FROM purchases"""
 SCAN_JSON = "SELECT * FROM purchases"
 SCAN_PARQUET = "SELECT * FROM purchases"
+
+SINK_CSV = "SELECT 'csv' AS format, count(*) AS rows_written FROM purchases"
+SINK_JSON = "SELECT 'json' AS format, count(*) AS rows_written FROM purchases"
+SINK_PARQUET = "SELECT 'parquet' AS format, count(*) AS rows_written FROM purchases"
+HOUR_OF_DAY = f"WITH {FEATURES_CTE} SELECT purchase_id, hour_of_day FROM feat"
+DAY_OF_WEEK = f"WITH {FEATURES_CTE} SELECT purchase_id, day_of_week FROM feat"
+DEVICE_ID_COUNT = f"WITH {FEATURES_CTE} SELECT purchase_id, device_id_count FROM feat"
+IP_ADDRESS_COUNT = f"WITH {FEATURES_CTE} SELECT purchase_id, ip_address_count FROM feat"
+USER_TOTAL_TRANSACTIONS = f"WITH {FEATURES_CTE} SELECT purchase_id, user_total_transactions FROM feat"
+COUNTRY_FRAUD_STATS = f"WITH {COUNTRY_STATS_CTE} SELECT * FROM stats"

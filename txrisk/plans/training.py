@@ -418,3 +418,15 @@ def train_compare_promote(spark: SparkSession, data_dir: str, out_dir: str | Non
     save(registry.unionByName(selection.stage_changes(decision, registry, registered_name)),
          f"{folder}/model_registry", "parquet")
     return result
+
+
+def feature_pipeline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw purchases through enrichment and the encoder fitted on the training split, applied to every row.
+
+    One row per enriched purchase: its split, the encoded feature array and the label.
+    """
+    folder = out_folder(spark, out_dir, "feature_pipeline")
+    rows = _enriched(spark, data_dir, folder)
+    split = write_and_read(spark, pp.stratified_split(rows, 0.2, 42), f"{folder}/split")
+    enc = pp.fit_encoder(split.where(F.col("split") == "train"))
+    return enc.transform(split, extra=["split"]).select("purchase_id", "split", "features", "class")
