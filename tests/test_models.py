@@ -55,3 +55,19 @@ def test_importances_need_a_tree_model(spark):
         models.importance_table(spark, rf, ["a"])
     top = models.importance_table(spark, rf, ["a", "b"]).collect()
     assert [r["rank"] for r in top] == [1, 2] and abs(sum(r["importance"] for r in top) - 1.0) < 1e-9
+
+
+def test_grid_search_reports_every_candidate_and_fold(spark, tmp_path):
+    from txrisk.plans import training
+
+    rows = [(i, [float(i % 2) * 2 + 0.05 * (i % 9), float(i % 5)], i % 2) for i in range(90)]
+    df = spark.createDataFrame(rows, "row_id long, features array<double>, class int")
+    grid = {"n_estimators": [3, 5], "max_depth": [2], "min_samples_leaf": [1]}
+    table, best, params = training.tune(spark, df, "random_forest", grid, "grid", folder=str(tmp_path))
+    got = sorted((r["candidate"], r["fold"]) for r in table.collect())
+    assert got == [(c, f) for c in range(2) for f in range(3)]
+    assert all(0.0 <= r["test_score"] <= 1.0 and 0.0 <= r["train_score"] <= 1.0 for r in table.collect())
+    assert params in models.grid_candidates(grid)
+    assert (tmp_path / "best_model").exists()
+    with pytest.raises(ValueError):
+        training.tune(spark, df, "random_forest", grid, "bayes")

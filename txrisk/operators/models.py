@@ -133,7 +133,7 @@ def f1_at_half(scored: DataFrame) -> float:
 
 
 def cross_validate(rows: DataFrame, folds: DataFrame, name: str, candidates: list, to_params=forest_params,
-                   key: str = "row_id", target: str = "class", parallelism: int = 4) -> list:
+                   key: str = "row_id", target: str = "class", parallelism: int = 8) -> list:
     """Per candidate and fold: F1 on the training folds and on the held-out fold.
 
     ``folds`` maps ``key`` to ``fold``. Fits run as concurrent Spark jobs over one
