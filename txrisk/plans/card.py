@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, models, preprocessing as pp, sampling
-from ..sources.tables import read_table, save
+from ..operators import cleaning, preprocessing as pp, sampling
+from ..sources.tables import read_table
 from .common import out_folder, write_and_read
 from .training import _shares, _train_all
 

@@ -9,16 +9,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import evaluation as ev
-from ..operators import models, preprocessing as pp, sampling, selection
+from ..operators import geo, models, preprocessing as pp, sampling, selection
 from ..sources.tables import read_table, require_columns, save
-from .common import ENRICHED_COLUMNS, cleaned_purchases, enriched_purchases, out_folder, write_and_read
-from ..operators import geo
+from .common import cleaned_purchases, enriched_purchases, out_folder, write_and_read
 
 
 # --- enriched table ----------------------------------------------------------------
