@@ -152,13 +152,16 @@ def exact_quantiles(df: DataFrame, group_cols, value_col: str, quantiles, bucket
                         fetch.append(((key, pos), t))
                     break
                 below += c
-        for (key, pos), t in fetch:
-            cond = [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(g, key)]
-            sel = vals.where((F.col("_v") >= t[0]) & (F.col("_v") <= t[1]))
-            for c in cond:
-                sel = sel.where(c)
-            ordered = sorted(r["_v"] for r in sel.select("_v").collect())
-            t[3] = ordered[pos - t[2]]
+        if fetch:
+            # One job fetches the few rows of every narrowed range; each range is then ordered here.
+            rows = [(*key, i, t[0], t[1]) for i, ((key, pos), t) in enumerate(fetch)]
+            fdf = spark.createDataFrame(rows, ", ".join(x for x in [key_schema, "_t int, _lo double, _hi double"] if x))
+            cond = [vals[c].eqNullSafe(fdf[c]) for c in g] + [vals["_v"] >= fdf["_lo"], vals["_v"] <= fdf["_hi"]]
+            got: dict = {}
+            for r in vals.join(F.broadcast(fdf), cond).select("_t", "_v").collect():
+                got.setdefault(r["_t"], []).append(r["_v"])
+            for i, ((key, pos), t) in enumerate(fetch):
+                t[3] = sorted(got[i])[pos - t[2]]
     vals.unpersist()
     out = []
     for key, q, lo, hi, frac in wanted:
