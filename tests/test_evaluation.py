@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from txrisk.operators import evaluation as ev
 from txrisk.operators import selection
@@ -120,3 +121,31 @@ def test_risk_bands_closed_on_the_left(spark):
     df = _scores(spark, [0] * 5, [0.0, 0.4, 0.5, 0.7, 1.0])
     got = [(r["risk_band"], r["high_risk"]) for r in ev.risk_bands(df).orderBy("purchase_id").collect()]
     assert got == [("low", False), ("medium", False), ("medium", True), ("high", True), ("high", True)]
+
+
+def test_compare_and_promote_over_new_runs(spark):
+    import datetime as dt
+
+    from txrisk.plans import training
+
+    runs = spark.createDataFrame(
+        [("a", "random_forest", 0.4, 0.9, 0.95), ("b", "xgboost", 0.5, 0.8, 1.40)],
+        "run_id string, model_name string, threshold double, business_score double, total_score double")
+    t = dt.datetime(2026, 7, 1)
+    registry = spark.createDataFrame([("fraud_ecommerce", 1, "old", "Production", t)],
+                                     "registered_name string, version long, run_id string, stage string, "
+                                     "changed_at timestamp_ntz")
+    model_runs = spark.createDataFrame([("old", "lightgbm")], "run_id string, model_name string")
+    logged = spark.createDataFrame([("old", 1.2)], "run_id string, total_score double")
+    out = training.compare_and_promote(spark, runs, registry, model_runs, logged, "fraud_ecommerce", 0.03).collect()
+    assert [r["run_id"] for r in out] == ["b", "a"]
+    assert [r["promoted"] for r in out] == [True, False]
+    assert out[0]["champion_version"] == 1 and out[0]["champion_score"] == 1.2
+    close = logged.withColumn("total_score", F.lit(1.39))
+    out = training.compare_and_promote(spark, runs, registry, model_runs, close, "fraud_ecommerce", 0.03).collect()
+    assert not any(r["promoted"] for r in out)
+    decision = spark.createDataFrame([("b", True, 1, "old")], "challenger_run_id string, promote boolean, "
+                                                             "champion_version long, champion_run_id string")
+    changes = sorted((r["version"], r["run_id"], r["stage"]) for r in
+                     selection.stage_changes(decision, registry, "fraud_ecommerce").collect())
+    assert changes == [(1, "old", "Archived"), (2, "b", "Production")]
