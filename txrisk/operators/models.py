@@ -132,6 +132,22 @@ def f1_at_half(scored: DataFrame) -> float:
     return 2 * r["tp"] / denom if denom else 0.0
 
 
+ROWS_PER_PARTITION = 100_000
+
+
+def sized_for_concurrent_fits(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` in about one partition per ``rows_per_partition`` rows (at most the cluster's parallelism).
+
+    Several fits run at once over the same input; small inputs in few partitions let
+    each fit's passes run as few tasks while the fits themselves use the cores.
+    """
+    import math
+
+    n = df.count()
+    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n / rows_per_partition)))
+    return df.repartition(parts)
+
+
 def cross_validate(rows: DataFrame, folds: DataFrame, name: str, candidates: list, to_params=forest_params,
                    key: str = "row_id", target: str = "class", parallelism: int = 8) -> list:
     """Per candidate and fold: F1 on the training folds and on the held-out fold.
@@ -142,7 +158,7 @@ def cross_validate(rows: DataFrame, folds: DataFrame, name: str, candidates: lis
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    data = rows.join(folds.select(key, "fold"), key).cache()
+    data = sized_for_concurrent_fits(rows.join(folds.select(key, "fold"), key)).cache()
     fold_ids = sorted(r["fold"] for r in data.select("fold").distinct().collect())
 
     def run(task):

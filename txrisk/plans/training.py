@@ -187,7 +187,7 @@ def out_of_fold(name: str, rows: DataFrame, folds: DataFrame, key: str = "purcha
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    data = rows.join(folds.select(key, "fold"), key).cache()
+    data = models.sized_for_concurrent_fits(rows.join(folds.select(key, "fold"), key)).cache()
     fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
 
     def run(f):
