@@ -28,7 +28,7 @@ def test_velocity_is_stable_under_repartitioning(spark):
     assert a == b
 
 
-def test_reference_example(spark):
+def test_worked_example(spark):
     t = dt.datetime
     df = _rows(spark, [(1, 1, "d1", t(2024, 1, 1, 9)), (2, 1, "d1", t(2024, 1, 1, 9, 30)),
                        (3, 2, "d2", t(2024, 1, 2, 10)), (4, 1, "d1", t(2024, 1, 2, 9))])

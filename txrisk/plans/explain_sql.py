@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the tree-scoring and explanation jobs return.
+"""SQL specifications (DuckDB dialect) stating what the tree-scoring and explanation jobs return.
 
 Views: ``purchases``, ``tree_nodes``. Scoring walks each tree with a recursive query.
 Shapley values use the definition directly: every leaf's root path is turned, for

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the batch feed ingestion, over the view ``purchase_feed``."""
+"""SQL specifications (DuckDB dialect) for the batch feed ingestion, over the view ``purchase_feed``."""
 
 from .explain_sql import NODES_CTE, WALK_CTE
 from .reports_sql import _strip

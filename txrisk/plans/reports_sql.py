@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the reporting jobs return.
+"""SQL specifications (DuckDB dialect) stating what the reporting jobs return.
 
 Each constant is one self-contained query over views named after the tables
 (``purchases``, ``ip_ranges``, ``purchase_feed``, ``card_payments``). The tests run

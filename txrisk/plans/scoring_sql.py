@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the score-evaluation jobs return.
+"""SQL specifications (DuckDB dialect) stating what the score-evaluation jobs return.
 
 Views: ``model_scores``, ``model_registry``, ``model_runs``. Written for clarity:
 areas under the ROC curve are counted over (positive, negative) pairs, and the
