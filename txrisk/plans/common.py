@@ -70,5 +70,3 @@ def enriched_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.add_fraud_features(geo_rows).select(*ENRICHED_COLUMNS)
 
 
-def row_count(df: DataFrame) -> int:
-    return df.select(F.lit(1)).count()
