@@ -7,7 +7,8 @@ bucket as wide as the longest window; each row is also copied into the next buck
 as context, so every trailing window is complete inside one (user, bucket) partition.
 
 Counts of rows sharing a device, IP or user are a grouped count joined back: the
-count is combined map-side, and adaptive execution splits a hot key on the join.
+count is combined map-side; small count tables are broadcast after a size estimate,
+and on shuffle joins adaptive execution splits a hot key.
 """
 
 from __future__ import annotations
@@ -63,15 +64,22 @@ def add_velocity(df: DataFrame, windows: dict | None = None, user_col: str = "us
     return staged.select(*df.columns, "_ctx", *counts).where(~F.col("_ctx")).drop("_ctx")
 
 
-def add_identity_counts(df: DataFrame, counts: dict | None = None) -> DataFrame:
+def add_identity_counts(df: DataFrame, counts: dict | None = None, max_broadcast_keys: int = 1_000_000) -> DataFrame:
     """Add, per name -> key column, the number of rows sharing the row's key (null key: null).
 
-    Counts cover the whole input, rows without a purchase time included.
+    Counts cover the whole input, rows without a purchase time included. The number of
+    distinct keys is estimated first (one pass for all keys); a count table whose
+    estimate, with a 20% margin, stays within ``max_broadcast_keys`` is broadcast, so the
+    input is not shuffled for it. Larger ones are joined by a shuffle, where adaptive
+    execution splits a hot key.
     """
     counts = counts or IDENTITY_COUNTS
+    est = df.agg(*[F.approx_count_distinct(key, 0.05).alias(name) for name, key in counts.items()]).first()
     out = df
     for name, key in counts.items():
         per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
+        if est[name] * 1.2 <= max_broadcast_keys:
+            per_key = F.broadcast(per_key)
         out = out.join(per_key, on=key, how="left")
     return out.select(*df.columns, *counts.keys())
 
