@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, features, geo
-from ..session import new_work_dir, shared_dir
+from ..session import new_work_dir
 from ..sources import tables
 from ..sources.tables import read_table
 
@@ -32,13 +32,13 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and continue from the stored copy.
+    """Compute ``df`` once into a Parquet table under the shared folder and continue from it.
 
-    Used where several later branches read the same intermediate rows; it also cuts the
-    lineage, so a lost executor does not recompute the stages before it.
+    Used where several later branches read the same intermediate rows; the stored copy
+    is columnar (later scans read only the columns they need) and cuts the lineage, so
+    a lost executor does not recompute the stages before it.
     """
-    shared_dir(spark)
-    return df.checkpoint(eager=True)
+    return write_and_read(spark, df, new_work_dir(spark, "stage"))
 
 
 def cleaned_purchases(spark: SparkSession, data_dir: str, keep=None) -> DataFrame:
