@@ -70,3 +70,18 @@ def test_logistic_model_reloads_and_beats_chance(spark, small_dir, tmp_path):
     scores = training.train_logistic(spark, small_dir, str(tmp_path)).withColumn("run_id", F.lit("r"))
     auc = ev.areas(scores, ["run_id"]).collect()[0]["roc_auc"]
     assert auc > 0.5
+
+
+def test_train_compare_promote_writes_the_registry_change(spark, small_dir, tmp_path, monkeypatch):
+    # The four fits are replaced by fixed run rows; ranking, decision and the registry write run as they are.
+    runs = spark.createDataFrame(
+        [("r1", "random_forest", 0.4, 0.9, 9.0), ("r2", "xgboost", 0.5, 0.8, 1.0)],
+        "run_id string, model_name string, threshold double, business_score double, total_score double")
+    monkeypatch.setattr(training, "_prepared", lambda *a, **k: {})
+    monkeypatch.setattr(training, "_train_all", lambda *a, **k: runs)
+    out = training.train_compare_promote(spark, small_dir, str(tmp_path)).collect()
+    assert [r["run_id"] for r in out] == ["r1", "r2"] and out[0]["promoted"] is True
+    registry = spark.read.parquet(str(tmp_path / "model_registry"))
+    original = spark.read.parquet(f"{small_dir}/model_registry.parquet").count()
+    new = registry.where(F.col("run_id") == "r1").collect()
+    assert registry.count() > original and [r["stage"] for r in new] == ["Production"]
