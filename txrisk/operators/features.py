@@ -59,7 +59,12 @@ def add_velocity(df: DataFrame, windows: dict | None = None, user_col: str = "us
     ties = Window.partitionBy(*keys, "_us")
     tie_rank = Window.partitionBy(*keys, "_us").orderBy(id_col)
     later_ties = F.count(F.lit(1)).over(ties) - F.row_number().over(tie_rank)
-    counts = [F.when(F.col("_valid"), F.count(F.lit(1)).over(part.rangeBetween(-(w - 1), 0)) - later_ties)
+    # Rows in (t - w, t] as the difference of two running counts: both frames start at the
+    # partition's first row and only grow, so each is one incremental pass, whatever the
+    # number of rows inside a window.
+    upto_now = F.count(F.lit(1)).over(part.rangeBetween(Window.unboundedPreceding, 0))
+    counts = [F.when(F.col("_valid"),
+                     upto_now - F.count(F.lit(1)).over(part.rangeBetween(Window.unboundedPreceding, -w)) - later_ties)
               .otherwise(F.lit(0)).cast("bigint").alias(name) for name, w in windows.items()]
     return staged.select(*df.columns, "_ctx", *counts).where(~F.col("_ctx")).drop("_ctx")
 
