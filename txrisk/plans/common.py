@@ -60,13 +60,16 @@ def geolocated_purchases(spark: SparkSession, data_dir: str, keep=None) -> DataF
     return geo.map_ip_to_country(rows, clean_ranges(spark, data_dir), ip_col="ip_address")
 
 
-def enriched_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Geolocated purchases with the eight behavioural features.
+def enriched_from_clean(spark: SparkSession, data_dir: str, clean: DataFrame) -> DataFrame:
+    """Enrichment of cleaned purchases: IP filter, country, and the eight behavioural features.
 
-    The geolocated rows are materialised first, since the velocity window and the
-    three shared-identity counts each read them.
+    The geolocated rows are materialised first, since the velocity window and the three
+    shared-identity counts each read them.
     """
-    geo_rows = materialize(spark, geolocated_purchases(spark, data_dir))
-    return features.add_fraud_features(geo_rows).select(*ENRICHED_COLUMNS)
+    rows = geo.map_ip_to_country(geo.normalize_ip(clean), clean_ranges(spark, data_dir), ip_col="ip_address")
+    return features.add_fraud_features(materialize(spark, rows)).select(*ENRICHED_COLUMNS)
 
 
+def enriched_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geolocated purchases with the eight behavioural features."""
+    return enriched_from_clean(spark, data_dir, cleaned_purchases(spark, data_dir))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ..operators import evaluation as ev
 from ..operators import geo, models, preprocessing as pp, sampling, selection
 from ..sources.tables import read_table, require_columns, save
-from .common import cleaned_purchases, enriched_purchases, out_folder, write_and_read
+from .common import cleaned_purchases, enriched_from_clean, enriched_purchases, out_folder, write_and_read
 
 
 # --- enriched table ----------------------------------------------------------------
@@ -30,9 +30,10 @@ def enrich_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = N
     folder = out_folder(spark, out_dir, "enrich_purchases")
     raw = read_table(spark, data_dir, "purchases")
     require_columns(read_table(spark, data_dir, "ip_ranges").schema, [geo.LOWER, geo.UPPER, geo.COUNTRY], "ip_ranges")
-    enriched = write_and_read(spark, enriched_purchases(spark, data_dir), f"{folder}/enriched")
+    clean = write_and_read(spark, cleaned_purchases(spark, data_dir), f"{folder}/cleaned")
+    enriched = write_and_read(spark, enriched_from_clean(spark, data_dir, clean), f"{folder}/enriched")
     counts = raw.agg(F.count(F.lit(1)).alias("rows_read")).crossJoin(
-        cleaned_purchases(spark, data_dir).agg(F.count(F.lit(1)).alias("rows_after_dedupe"))).crossJoin(
+        clean.agg(F.count(F.lit(1)).alias("rows_after_dedupe"))).crossJoin(
         enriched.agg(F.count(F.lit(1)).alias("rows_after_ip_filter")))
     save(counts, f"{folder}/row_counts", "parquet")
     return enriched
