@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from . import (compression_quality, decontaminate, host_quality, language_mix, line_dedup, near_dedup, packing,
-               token_counts, warc)
+               passage_dedup, token_counts, warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +24,11 @@ def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.remove_repeated_lines(spark, docs)
 
 
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat earlier passages, and a digest of what is kept."""
+    return passage_dedup.remove_repeated_passages(spark, _table(spark, data_dir, "documents")).drop("kept_text")
+
+
 def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents pass the quality rules and come from a trusted source."""
     return host_quality.judge_by_host(spark, _table(spark, data_dir, "documents"))
