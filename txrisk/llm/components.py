@@ -21,7 +21,14 @@ def _stars(edges: DataFrame, both_ways: bool) -> DataFrame:
     moved = edges.join(least, "a")
     moved = moved.where("b > a").select("b", "least") if both_ways else (
         moved.select("b", "least").union(least.select("a", "least")))
-    return moved.toDF("a", "b").where("a != b").distinct()
+    return moved.toDF("a", "b").where("a != b")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node is either a centre or tied to one centre alone."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("ties")).union(edges.select("b", F.lit(0)))
+    mixed = ends.groupBy("node").agg(F.sum("ties").alias("ties"), F.min("ties").alias("least"))
+    return mixed.where("ties > 1 or ties = 1 and least = 0").isEmpty()
 
 
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
@@ -31,12 +38,8 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     which takes about log(longest path) rounds. Degrees are reduced by partial
     aggregates, and no node's neighbours ever meet in one task.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    seen = None
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b")
     while True:
-        edges = stored(spark, _stars(_stars(edges, True), False), "components")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            break
-        seen = now
-    return edges.toDF("node", "component").union(edges.select("b", "b").distinct())
+        edges = stored(spark, _stars(_stars(edges, True), False).distinct(), "components")
+        if _are_stars(edges):
+            return edges.toDF("node", "component").union(edges.select("b", "b").distinct())

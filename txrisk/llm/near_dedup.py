@@ -3,7 +3,7 @@
 A document is the set of its five-word shingles. Documents with equal sets are one node.
 The hashes of a set fall into 128 bins, whose minima are its signature; empty bins borrow
 from others in an order of their own. Nodes that agree in a band of four bins share a
-bucket, where all are compared with one of them, the hub, on their full sets.
+bucket, where all are compared with a few of them, the hubs, on their full sets.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from .words import hash_words, mix, slices
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BINS, BAND_BINS = 128, 4
+HUBS = 4
 _BIN_SHIFT = np.uint64(57)
 #: For each bin, the order in which it looks for a filled bin, itself first.
 _LENDERS = np.argsort(np.random.RandomState(11).rand(BINS, BINS), axis=1).astype(np.int16)
@@ -99,20 +100,24 @@ def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
 
 
 def _candidates(buckets: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs of a bucket's hub and its members in other components.
+    """Pairs of a bucket's hubs and its members in other components.
 
-    The hub is the member of the smallest document id at first, then another one in each
-    turn. The pairs of a bucket are at most as many as its members.
+    Each turn takes ``HUBS`` hubs: the members that come first in as many orders of all
+    nodes, by document id in the very first. As the orders are the same everywhere,
+    buckets with similar members share their hubs, and a bucket's pairs are at most
+    ``HUBS`` times its members.
     """
-    if components is not None:
-        buckets = buckets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    else:
+    if components is None:
         buckets = buckets.withColumn("component", F.col("node"))
-    order = F.col("first_id") if turn == 0 else F.xxhash64("node", F.lit(turn))
-    hubs = (buckets.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("hub"),
-                                        F.min("component").alias("least"), F.max("component").alias("most"))
-            .where("least != most").select("band", F.col("hub.node").alias("hub"), F.col("hub.component").alias("own")))
-    return (buckets.join(hubs, "band").where("component != own")
+    else:
+        buckets = buckets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    orders = [F.col("first_id") if turn + i == 0 else F.xxhash64("node", F.lit(turn * HUBS + i)) for i in range(HUBS)]
+    firsts = [F.min(F.struct(order.alias("order"), "node", "component")) for order in orders]
+    hubs = (buckets.groupBy("band").agg(
+        F.array_distinct(F.array(*[F.struct(first["node"].alias("hub"), first["component"].alias("own")) for first in firsts]))
+        .alias("hubs"), F.min("component").alias("least"), F.max("component").alias("most"))
+            .where("least != most").select("band", "hubs"))
+    return (buckets.join(hubs, "band").select("node", "component", F.inline("hubs")).where("component != own")
             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
 
 
@@ -144,15 +149,15 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     sets = stored(spark, texts.select("text").mapInArrow(_full_sets, "node long, shingles binary")
                   .dropDuplicates(["node"]), "sets")
 
-    links, components, turn = None, None, 0
+    components, turn = None, 0
     while True:
         pairs = _candidates(buckets, components, turn)
         new = stored(spark, pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
                      .where(_similar("left", "right")).select("a", "b"), "links")
         if new.isEmpty():
             break
-        links = new if links is None else links.union(new)
-        components, turn = connected_components(spark, links), turn + 1
+        known = new if components is None else new.union(components)  # a component is a star around its least node
+        components, turn = connected_components(spark, known), turn + 1
 
     if components is None:
         components = spark.createDataFrame([], "node long, component long")
