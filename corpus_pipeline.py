@@ -19,8 +19,8 @@ from txrisk.llm.storage import stored
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without an identifiable language; ``lang`` becomes the one found."""
     found = language_mix.language_mix(spark, docs, F.col("text"))
-    return (docs.withColumn("found", found).where(F.col("found.lang_pred") != language_mix.UNKNOWN)
-            .withColumn("lang", F.col("found.lang_pred")).select(*docs.columns))
+    return (docs.withColumn("__found", found).where(F.col("__found.lang_pred") != language_mix.UNKNOWN)
+            .withColumn("lang", F.col("__found.lang_pred")).select(*docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,9 +33,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
     copies = near_dedup.find_near_duplicates(spark, docs).where(~F.col("kept")).select(
-        F.col("doc_id").alias("copy_id"), "text_key").distinct()
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("copy_id")) & (F.xxhash64("text") == F.col("text_key")),
-                     "left_anti")
+        F.col("doc_id").alias("__copy_id"), F.col("text_key").alias("__copy_text")).distinct()
+    is_copy = F.col("doc_id").eqNullSafe(F.col("__copy_id")) & (F.xxhash64("text") == F.col("__copy_text"))
+    return docs.join(copies, is_copy, "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

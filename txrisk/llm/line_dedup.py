@@ -14,6 +14,7 @@ from .columns import has_word, let
 from .storage import stored
 
 WINDOW_LINES = 3
+_JOINED = ["__repeats_id", "__repeats_text", "__repeats_starts"]  # beside any columns of the documents
 
 
 def _window_hashes(text: Column, size: int) -> Column:
@@ -56,11 +57,12 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, window: int = WI
               .where("n > 1").select("window", "first"))
     repeats = (windows.join(firsts, "window")
                .where(~F.struct("_id", "_text", "at").eqNullSafe(F.col("first")))
-               .groupBy("_id", "_text").agg(F.collect_set("at").alias("_starts")))
-    joined = docs.join(repeats, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text")), "left")
+               .groupBy("_id", "_text").agg(F.collect_set("at")).toDF(*_JOINED))
+    own_id, own_text, starts = map(F.col, _JOINED)
+    joined = docs.join(repeats, F.col("doc_id").eqNullSafe(own_id) & (F.xxhash64("text") == own_text), "left")
     lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
-    cleaned = F.when(F.col("_starts").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_starts"), window))
+    cleaned = F.when(starts.isNull(), F.col("text")).otherwise(_without(F.col("text"), starts, window))
     removed = F.coalesce(F.size(F.array_distinct(F.flatten(F.transform(
-        "_starts", lambda at: F.sequence(at, at + window - 1))))), F.lit(0))
+        starts, lambda at: F.sequence(at, at + window - 1))))), F.lit(0))
     return joined.select(*[cleaned.alias(c) if c == "text" else F.col(c) for c in docs.columns],
                          lines.cast("long").alias("n_lines"), removed.cast("long").alias("n_removed"))

@@ -102,16 +102,16 @@ def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
 def _candidates(buckets: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
     """Pairs of a bucket's hubs and its members in other components.
 
-    Each turn takes ``HUBS`` hubs: the members that come first in as many orders of all
-    nodes, by document id in the very first. As the orders are the same everywhere,
-    buckets with similar members share their hubs, and a bucket's pairs are at most
-    ``HUBS`` times its members.
+    The first turn has one hub, the smallest document id, which settles most members.
+    Later ones take ``HUBS`` hubs, the first in as many orders of all nodes, for what is
+    still apart. As the orders are the same everywhere, buckets with similar members share
+    their hubs, and a bucket's pairs are at most ``HUBS`` times its members.
     """
     if components is None:
         buckets = buckets.withColumn("component", F.col("node"))
     else:
         buckets = buckets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    orders = [F.col("first_id") if turn + i == 0 else F.xxhash64("node", F.lit(turn * HUBS + i)) for i in range(HUBS)]
+    orders = [F.xxhash64("node", F.lit(turn * HUBS + i)) for i in range(HUBS)] if turn else [F.col("first_id")]
     firsts = [F.min(F.struct(order.alias("order"), "node", "component")) for order in orders]
     hubs = (buckets.groupBy("band").agg(
         F.array_distinct(F.array(*[F.struct(first["node"].alias("hub"), first["component"].alias("own")) for first in firsts]))
