@@ -12,7 +12,8 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 def epoch_micros(c) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock timestamp."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    minutes = (F.unix_date(F.to_date(c)).cast("long") * 24 + F.hour(c)) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
 
 
 def seconds_between(start, end) -> Column:

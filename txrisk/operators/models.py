@@ -57,7 +57,7 @@ def build_estimator(name: str, n_rows_weight: float | None = None, **params):
         base.update(params)
         return GBTClassifier(**base)
     if key == "lightgbm":
-        base = dict(maxIter=600, maxDepth=5, stepSize=0.05, featureSubsetStrategy="0.8", weightCol="_weight", **common)
+        base = dict(maxIter=600, maxDepth=4, stepSize=0.05, featureSubsetStrategy="0.8", weightCol="_weight", **common)
         base.update(params)
         return GBTClassifier(**base)
     raise ValueError(f"unknown model {name!r}; expected one of {MODEL_NAMES}")

@@ -9,6 +9,8 @@ a small table, and only rows of one (group, bucket) meet in a window.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,17 +85,19 @@ def with_quantile_bucket(df: DataFrame, col: str, buckets: int, out_col: str = "
     return out.drop(src)
 
 
-def exact_quantiles(df: DataFrame, group_cols, value_col: str, quantiles, buckets: int = 1024,
-                    final_rows: int = 50_000, max_passes: int = 16) -> DataFrame:
+_LARGEST = sys.float_info.max
+
+
+def exact_quantiles(df: DataFrame, group_cols, value_col: str, quantiles, buckets: int = 1024) -> DataFrame:
     """Exact linearly interpolated quantiles per group, by histogram narrowing.
 
     For n values the q-quantile sits at position ``h = q * (n - 1)`` from 0 and is
     ``v[floor(h)] + (h - floor(h)) * (v[floor(h) + 1] - v[floor(h)])``. Each wanted
     position is found by repeated passes: count the values of its value range in
     ``buckets`` equal-width buckets (a filter and a hash aggregate), keep the bucket
-    holding the position, and stop when the range holds one distinct value or at most
-    ``final_rows`` rows, which are then fetched and ordered. No group is gathered in
-    one task; the driver only sees bucket counts and the final few rows.
+    holding the position, and stop when the range holds one distinct value. Infinite
+    values count like any others. No group is gathered in one task; the driver only sees
+    bucket counts.
     Returns ``(group..., quantile, value)`` for groups with a non-null value.
     """
     import math
@@ -119,12 +123,8 @@ def exact_quantiles(df: DataFrame, group_cols, value_col: str, quantiles, bucket
     def open_targets():
         return [(k, t) for k, t in targets.items() if t[3] is None]
 
-    for _ in range(max_passes):
-        pending = open_targets()
-        if not pending:
-            break
-        fetch = []
-        for (key, pos), t in pending:
+    while True:
+        for _, t in open_targets():
             if t[0] == t[1]:
                 t[3] = t[0]
         pending = open_targets()
@@ -133,39 +133,27 @@ def exact_quantiles(df: DataFrame, group_cols, value_col: str, quantiles, bucket
         rows = [(*key, i, t[0], t[1]) for i, ((key, pos), t) in enumerate(pending)]
         tdf = spark.createDataFrame(rows, ", ".join(x for x in [key_schema, "_t int, _lo double, _hi double"] if x))
         cond = [vals[c].eqNullSafe(tdf[c]) for c in g] + [vals["_v"] >= tdf["_lo"], vals["_v"] <= tdf["_hi"]]
-        j = vals.join(F.broadcast(tdf), cond)
-        width = (F.col("_hi") - F.col("_lo")) / buckets
-        bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
-        hist = j.groupBy("_t", bucket.alias("_k")).agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_mn"),
-                                                        F.max("_v").alias("_mx")).collect()
+        # The ends of a range always fall into different buckets, so every pass narrows it.
+        low, high = F.greatest("_lo", F.lit(-_LARGEST)), F.least("_hi", F.lit(_LARGEST))
+        share = (F.col("_v") / 2 - low / 2) / F.nullif(high / 2 - low / 2, F.lit(0.0))
+        bucket = (F.when(F.col("_v") == F.col("_lo"), 0).when(F.col("_v") == F.col("_hi"), buckets + 1)
+                  .otherwise(F.coalesce(F.least(F.floor(share * buckets), F.lit(buckets - 1)), F.lit(0)) + 1).cast("int"))
+        hist = (vals.join(F.broadcast(tdf), cond).groupBy("_t", bucket.alias("_k"))
+                .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_mn"), F.max("_v").alias("_mx")).collect())
         by_t: dict = {}
         for h in hist:
             by_t.setdefault(h["_t"], []).append((h["_k"], h["_c"], h["_mn"], h["_mx"]))
-        for i, ((key, pos), t) in enumerate(pending):
+        for i, ((_, pos), t) in enumerate(pending):
             below = t[2]
-            for k, c, mn, mx in sorted(by_t.get(i, [])):
+            for _, c, mn, mx in sorted(by_t[i]):
                 if below + c > pos:
                     t[0], t[1], t[2] = mn, mx, below
-                    if mn == mx:
-                        t[3] = mn
-                    elif c <= final_rows:
-                        fetch.append(((key, pos), t))
                     break
                 below += c
-        if fetch:
-            # One job fetches the few rows of every narrowed range; each range is then ordered here.
-            rows = [(*key, i, t[0], t[1]) for i, ((key, pos), t) in enumerate(fetch)]
-            fdf = spark.createDataFrame(rows, ", ".join(x for x in [key_schema, "_t int, _lo double, _hi double"] if x))
-            cond = [vals[c].eqNullSafe(fdf[c]) for c in g] + [vals["_v"] >= fdf["_lo"], vals["_v"] <= fdf["_hi"]]
-            got: dict = {}
-            for r in vals.join(F.broadcast(fdf), cond).select("_t", "_v").collect():
-                got.setdefault(r["_t"], []).append(r["_v"])
-            for i, ((key, pos), t) in enumerate(fetch):
-                t[3] = sorted(got[i])[pos - t[2]]
     vals.unpersist()
     out = []
     for key, q, lo, hi, frac in wanted:
         a, b = targets[(key, lo)][3], targets[(key, hi)][3]
-        out.append((*key, float(q), a + frac * (b - a)))
+        out.append((*key, float(q), a if a == b or not frac else a + frac * (b - a)))
     schema = ", ".join(x for x in [key_schema, "quantile double, value double"] if x)
     return spark.createDataFrame(out, schema)

@@ -17,9 +17,11 @@ from .common import out_folder, write_and_read
 from .training import _shares, _train_all
 
 NUMERIC = ["elapsed_s", *[f"v{i}" for i in range(1, 29)], "amount"]
+# Fraud payments are rare: one neighbour is what even a small table can offer.
+NEIGHBOURS = 1
 
 
-def _prepared(spark: SparkSession, data_dir: str, folder: str) -> dict:
+def _prepared(spark: SparkSession, data_dir: str, folder: str, neighbours: int = NEIGHBOURS) -> dict:
     raw = read_table(spark, data_dir, "card_payments")
     rows = cleaning.keep_first_per_key(raw, [*NUMERIC, "class"], "payment_id")
     rows = write_and_read(spark, rows, f"{folder}/payments")
@@ -31,10 +33,9 @@ def _prepared(spark: SparkSession, data_dir: str, folder: str) -> dict:
                            f"{folder}/train_original")
     test = write_and_read(spark, enc.transform(split.where(F.col("split") == "test"), key="payment_id")
                           .withColumnRenamed("payment_id", "purchase_id"), f"{folder}/test_original")
-    minority = train.where(F.col("class") == 1).count()
-    # With very few fraud payments the neighbour count shrinks to the other fraud rows available.
-    k = max(1, min(5, minority - 1))
-    res = sampling.smote(train.select(F.col("purchase_id").alias("row_id"), "features", "class"), k, 42)
+    if train.where(F.col("class") == 1).count() <= neighbours:
+        raise ValueError(f"oversampling with {neighbours} neighbours needs more fraud payments than that")
+    res = sampling.smote(train.select(F.col("purchase_id").alias("row_id"), "features", "class"), neighbours, 42)
     resampled = write_and_read(spark, res, f"{folder}/train_resampled")
     return {"rows": rows, "train": train, "test": test, "resampled": resampled, "encoder": enc}
 

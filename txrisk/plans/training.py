@@ -97,13 +97,17 @@ def sanitize_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- split, encode, oversample -------------------------------------------------------------
 
-def _prepared(spark: SparkSession, data_dir: str, folder: str, resample: bool = True) -> dict:
-    """Enriched rows split 20 / 80 by class, an encoder fitted on the training rows, encoded
-    training and test tables and (optionally) the oversampled training table, all written."""
+def _prepared(spark: SparkSession, data_dir: str, folder: str, resample: bool = True,
+              fit_on_all: bool = False) -> dict:
+    """Enriched rows split 20 / 80 by class, a fitted encoder, encoded training and test tables
+    and (optionally) the oversampled training table, all written.
+
+    The encoder is fitted on the training rows; with ``fit_on_all`` on all rows, so that
+    the encoded rows are those of ``preprocess``."""
     rows = _enriched(spark, data_dir, folder)
     split = write_and_read(spark, pp.stratified_split(rows, 0.2, 42), f"{folder}/split")
     train_rows = split.where(F.col("split") == "train")
-    enc = pp.fit_encoder(train_rows)
+    enc = pp.fit_encoder(split if fit_on_all else train_rows)
     enc.save(spark, f"{folder}/encoder")
     train = write_and_read(spark, enc.transform(train_rows), f"{folder}/train_original")
     test = write_and_read(spark, enc.transform(split.where(F.col("split") == "test")), f"{folder}/test_original")
@@ -126,7 +130,7 @@ def smote(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Dat
     Class shares before and after are written next to the table as ``class_shares``.
     """
     folder = out_folder(spark, out_dir, "smote")
-    p = _prepared(spark, data_dir, folder)
+    p = _prepared(spark, data_dir, folder, fit_on_all=True)
     shares = _shares(p["train"], "before").unionByName(_shares(p["resampled"], "after"))
     save(shares, f"{folder}/class_shares", "parquet")
     return p["resampled"]
@@ -158,13 +162,13 @@ def _fit_and_score(spark: SparkSession, name: str, train: DataFrame, test: DataF
 
 def train_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     folder = out_folder(spark, out_dir, "train_logistic")
-    p = _prepared(spark, data_dir, folder, resample=False)
+    p = _prepared(spark, data_dir, folder, resample=False, fit_on_all=True)
     return _fit_and_score(spark, "logistic_regression", p["train"], p["test"], folder)
 
 
 def _train_resampled(spark, data_dir, out_dir, name, job):
     folder = out_folder(spark, out_dir, job)
-    p = _prepared(spark, data_dir, folder)
+    p = _prepared(spark, data_dir, folder, fit_on_all=True)
     return _fit_and_score(spark, name, p["resampled"], p["test"], folder)
 
 
@@ -287,7 +291,7 @@ def tune_many(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 def feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None, top_n: int = 10) -> DataFrame:
     """The forest's ten most important encoded features (impurity decrease, normalised to sum 1)."""
     folder = out_folder(spark, out_dir, "feature_importance")
-    p = _prepared(spark, data_dir, folder)
+    p = _prepared(spark, data_dir, folder, fit_on_all=True)
     model = models.fit("random_forest", p["resampled"])
     names = [r["sanitized_name"] for r in pp.sanitize_names(spark, p["encoder"].column_names()).orderBy("column_index").collect()]
     return models.importance_table(spark, model, names, top_n)

@@ -16,7 +16,10 @@ from . import schemas
 
 FORMATS = ("parquet", "csv", "json")
 # CSV settings for exact round trips: header line, quoted fields keep their edge white space.
-_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Times keep their microseconds, and quoted text may hold line breaks.
+_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+_CSV = _TIMES | {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+                 "multiLine": True}
 _SUFFIXES = {".parquet": "parquet", ".pq": "parquet", ".csv": "csv", ".json": "json", ".jsonl": "json"}
 
 
@@ -51,7 +54,7 @@ def load(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None =
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
         return (spark.read.schema(schema).options(**_CSV).option("mode", "FAILFAST").csv(path))
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    return spark.read.schema(schema).options(**_TIMES).option("mode", "FAILFAST").json(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,5 +75,5 @@ def save(df: DataFrame, path: str, fmt: str | None = None) -> str:
     elif fmt == "csv":
         writer.options(**_CSV).csv(path)
     else:
-        writer.json(path)
+        writer.options(**_TIMES).json(path)
     return path
