@@ -48,6 +48,16 @@ def test_areas_with_ties_and_one_class(spark):
     assert (one["auc_pr"], one["roc_auc"]) == (0.0, 0.0)
 
 
+def test_crowded_scores_split_over_buckets(spark):
+    """Scores crowded near 0 spread over many buckets, with the same totals as one bucket."""
+    probas = [0.9] + [1e-6 * (i * 7 % 101) for i in range(200)]
+    df = _scores(spark, [int(i % 3 == 0) for i in range(201)], probas)
+    split = ev.score_table(df, ["run_id"], rows_per_bucket=10)
+    assert split.select("_qb").distinct().count() >= 8
+    totals = ["score", "cum_pos", "cum_neg", "cum_one", "tot_pos", "tot_neg", "n_scores"]
+    assert sorted(split.select(totals).collect()) == sorted(ev.score_table(df, ["run_id"]).select(totals).collect())
+
+
 def test_threshold_search_examples(spark):
     df = _scores(spark, [0, 1, 1, 0], [0.1, 0.9, 0.8, 0.2])
     sweep = ev.threshold_sweep(df, ["run_id"], steps=50, fp_cost=10, fn_cost=50)

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .profiling import equal_width_histogram
-from .ranking import next_values, running_sum
+from .ranking import ROWS_PER_BUCKET, next_values, running_sum, with_quantile_bucket
 
 GROUP = ("run_id", "model_name")
-SCORE_BUCKETS = 1024
 # Profile presets: (false-positive cost, false-negative cost) and metric weights.
 PROFILES = {
     "ecommerce": {"costs": (5.0, 15.0), "weights": {"precision": 0.35, "recall": 0.25, "auc_pr": 0.30, "f1": 0.10},
@@ -57,18 +56,20 @@ def with_rates(counts: DataFrame) -> DataFrame:
     return counts.withColumn("precision", p).withColumn("recall", r).withColumn("f1", _f1(F.col("precision"), F.col("recall")))
 
 
-def score_table(df: DataFrame, group_cols=GROUP, true_col: str = "y_true", proba_col: str = "y_proba") -> DataFrame:
+def score_table(df: DataFrame, group_cols=GROUP, true_col: str = "y_true", proba_col: str = "y_proba",
+                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """One row per group and distinct score with positives, negatives and running totals.
 
     ``cum_pos``, ``cum_neg`` and ``cum_one`` count positives, negatives and distinct
     scores at or above the score; ``tot_pos``, ``tot_neg`` and ``n_scores`` are the group's totals.
+    Running totals are split by quantiles of the distinct scores (``_qb``), so scores
+    crowded in a narrow range still spread over many tasks.
     """
     g = list(group_cols)
     per = df.groupBy(*g, F.col(proba_col).alias("score")).agg(
         F.count_if(F.col(true_col) == 1).alias("pos"), F.count_if(F.col(true_col) != 1).alias("neg"))
-    per = per.withColumn("one", F.lit(1)).withColumn("_desc", -F.col("score"))
-    bucket = F.least(F.greatest(F.floor((1.0 - F.col("score")) * SCORE_BUCKETS), F.lit(0)), F.lit(SCORE_BUCKETS - 1))
-    cum = running_sum(per, g, "_desc", ["pos", "neg", "one"], bucket)
+    per = with_quantile_bucket(per.withColumn("one", F.lit(1)).withColumn("_desc", -F.col("score")), "_desc", rows_per_bucket)
+    cum = running_sum(per, g, "_desc", ["pos", "neg", "one"], F.when(F.col("score").isNotNull(), F.col("_qb")))
     totals = per.groupBy(*g).agg(F.sum("pos").alias("tot_pos"), F.sum("neg").alias("tot_neg"), F.count(F.lit(1)).alias("n_scores"))
     return cum.join(totals, g) if g else cum.crossJoin(totals)
 
@@ -204,7 +205,7 @@ def roc_curve(df: DataFrame, group_cols=GROUP, **kw) -> DataFrame:
     """ROC points from the origin over distinct scores, collinear intermediate points dropped."""
     g = list(group_cols)
     t = score_table(df, g, **kw)
-    bucket = F.least(F.greatest(F.floor((1.0 - F.col("score")) * SCORE_BUCKETS), F.lit(0)), F.lit(SCORE_BUCKETS - 1))
+    bucket = F.col("_qb")
     t = next_values(t, g, "_desc", ["pos", "neg"], bucket)
     first, last = F.col("cum_one") == 1, F.col("cum_one") == F.col("n_scores")
     keep = first | last | (F.col("pos") != F.col("next_pos")) | (F.col("neg") != F.col("next_neg"))

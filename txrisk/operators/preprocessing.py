@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import require_columns
-from .ranking import exact_quantiles, positions, with_quantile_bucket
+from .ranking import ROWS_PER_BUCKET, exact_quantiles, positions, with_quantile_bucket
 
 NUMERIC_FEATURES = [
     "purchase_value", "age", "time_since_signup", "hour_of_day", "day_of_week", "tx_count_user_id_1h",
@@ -58,9 +58,9 @@ def stratified_split(df: DataFrame, test_size: float = 0.2, seed: int = 42, targ
     """
     counts = {r[target]: r["n"] for r in df.groupBy(target).agg(F.count(F.lit(1)).alias("n")).collect()}
     quota = class_quotas(counts, test_size)
-    h = _hash_order(seed, key)
-    staged = df.withColumn("_h", h)
-    ranked = positions(staged, [target], ["_h", key], F.shiftright(F.col("_h"), 52), "_pos")
+    staged = df.withColumn("_h", _hash_order(seed, key))
+    bucket_bits = max(1, (sum(counts.values()) // ROWS_PER_BUCKET).bit_length())
+    ranked = positions(staged, [target], ["_h", key], F.shiftright(F.col("_h"), 64 - bucket_bits), "_pos")
     q = F.lit(0)
     for c, k in quota.items():
         q = F.when(F.col(target) == c, F.lit(k)).otherwise(q)
@@ -73,7 +73,7 @@ def stratified_folds(df: DataFrame, k: int = 5, target: str = TARGET, key: str =
 
     With n rows in a class, the first ``n mod k`` blocks hold ``n // k + 1`` rows.
     """
-    staged = with_quantile_bucket(df, key, 256, "_qb")
+    staged = with_quantile_bucket(df, key)
     ranked = positions(staged, [target], [key], F.col("_qb"), "_pos")
     sizes = df.groupBy(target).agg(F.count(F.lit(1)).alias("_n"))
     j = ranked.join(F.broadcast(sizes), target)

@@ -166,8 +166,8 @@ def density_by_class(df: DataFrame, value_col: str, class_col: str = "class", po
     """Gaussian kernel density per class at ``points`` grid points, with Scott's bandwidth.
 
     Bandwidth h = s * n^(-1/5) with s the sample standard deviation; the grid spans
-    min - 2h to max + 2h. The per-class grid is small and broadcast; every value adds
-    its kernel to every grid point of its class, summed with map-side combine.
+    min - 2h to max + 2h. The per-class grid is small and broadcast; every distinct value
+    adds its kernel, times its count, to every grid point of its class.
     """
     vals = df.where(F.col(value_col).isNotNull()).select(F.col(class_col).alias("class"), F.col(value_col).cast("double").alias("v"))
     st = vals.groupBy("class").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"), F.avg("v").alias("mean"),
@@ -179,8 +179,9 @@ def density_by_class(df: DataFrame, value_col: str, class_col: str = "class", po
     grid = grid.withColumn("x", F.when(F.col("point") == points - 1, F.col("_z"))
                            .otherwise(F.col("_a") + F.col("point") * ((F.col("_z") - F.col("_a")) / (points - 1))))
     kern = F.exp(-F.pow(F.col("x") - F.col("v"), 2) / (2 * F.pow(F.col("h"), 2)))
-    dens = (vals.join(F.broadcast(grid.select("class", "point", "x", "h")), "class")
-            .groupBy("class", "point").agg(F.sum(kern).alias("_k")))
+    distinct = vals.groupBy("class", "v").agg(F.count(F.lit(1)).alias("_w"))
+    dens = (distinct.join(F.broadcast(grid.select("class", "point", "x", "h")), "class")
+            .groupBy("class", "point").agg(F.sum(F.col("_w") * kern).alias("_k")))
     out = grid.join(dens, ["class", "point"])
     return out.select(F.col("class").cast("int").alias("class"), F.col("point").cast("int").alias("point"), "x",
                       (F.col("_k") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"), "mean")

@@ -9,11 +9,14 @@ a small table, and only rows of one (group, bucket) meet in a window.
 
 from __future__ import annotations
 
+import math
 import sys
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_BUCKET = 500_000
+
 
 def _g(group_cols):
     return list(group_cols)
@@ -66,19 +69,23 @@ def positions(df: DataFrame, group_cols, order_cols, bucket: Column, out_col: st
     return joined.select(*df.columns, (F.row_number().over(inside) - 1 + F.col("_off")).alias(out_col))
 
 
-def with_quantile_bucket(df: DataFrame, col: str, buckets: int, out_col: str = "_qb",
-                         relative_error: float = 0.001) -> DataFrame:
+def with_quantile_bucket(df: DataFrame, col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
+                         out_col: str = "_qb") -> DataFrame:
     """Add ``out_col``: the bucket of ``col`` between approximate quantile boundaries.
 
-    The boundaries (at most ``buckets - 1`` numbers) come from one sketch pass and the
-    bucket is found by binary search, so it never decreases as the value grows and
-    each bucket holds about ``1 / buckets`` of the rows. Nulls go to an extra bucket.
+    The number of buckets follows from the number of rows, so that each holds about
+    ``rows_per_bucket`` of them however crowded the values are. The boundaries come from
+    one sketch pass and the bucket is found by binary search, so it never decreases as
+    the value grows. Nulls go to an extra bucket.
     """
     from pyspark.ml.feature import Bucketizer
 
+    buckets = -(-df.count() // rows_per_bucket)
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(b for b in df.approxQuantile(col, probs, relative_error) if b is not None))
-    splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
+    bounds = sorted(b for b in set(df.approxQuantile(col, probs, 0.25 / buckets)) if math.isfinite(b)) if probs else []
+    if not bounds:
+        return df.withColumn(out_col, F.lit(0.0))
+    splits = [float("-inf"), *bounds, float("inf")]
     src = f"_{out_col}_src"
     staged = df.withColumn(src, F.col(col).cast("double"))
     out = Bucketizer(splits=splits, inputCol=src, outputCol=out_col, handleInvalid="keep").transform(staged)
@@ -100,8 +107,6 @@ def exact_quantiles(df: DataFrame, group_cols, value_col: str, quantiles, bucket
     bucket counts.
     Returns ``(group..., quantile, value)`` for groups with a non-null value.
     """
-    import math
-
     g = list(group_cols)
     spark = df.sparkSession
     vals = df.where(F.col(value_col).isNotNull()).select(*g, F.col(value_col).cast("double").alias("_v")).persist()

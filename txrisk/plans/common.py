@@ -51,6 +51,12 @@ def clean_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.clean_ip_ranges(read_table(spark, data_dir, "ip_ranges"))
 
 
+def valid_purchases(spark: SparkSession, data_dir: str, keep) -> DataFrame:
+    """The key and ``keep`` columns of the purchases that enrichment keeps, without enriching them."""
+    rows = geo.normalize_ip(cleaned_purchases(spark, data_dir, ["ip_address", *keep]))
+    return rows.select("purchase_id", *keep)
+
+
 def geolocated_purchases(spark: SparkSession, data_dir: str, keep=None) -> DataFrame:
     """Cleaned purchases with a valid IPv4 address, its whole-number form and its country.
 

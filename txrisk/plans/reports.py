@@ -9,7 +9,7 @@ from ..operators import cleaning, features, geo, profiling
 from ..sources.schemas import FEED_TEXT_FIELDS
 from ..sources.tables import read_table
 from .common import (clean_ranges, cleaned_purchases, enriched_purchases, geolocated_purchases, materialize,
-                     out_folder, write_and_read)
+                     out_folder, valid_purchases, write_and_read)
 
 NUMERIC_FEED_FIELDS = ["purchase_value", "age", "ip_address"]
 FEED_KEY = ["feed_file", "line_no", "received_at"]
@@ -216,11 +216,13 @@ def fraud_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.fraud_by_hour(enriched_purchases(spark, data_dir))
+    rows = valid_purchases(spark, data_dir, ["purchase_time", "class"])
+    return profiling.fraud_by_hour(rows.withColumn("hour_of_day", F.hour("purchase_time")))
 
 
 def fraud_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.fraud_by_weekday(enriched_purchases(spark, data_dir))
+    rows = valid_purchases(spark, data_dir, ["purchase_time", "class"])
+    return profiling.fraud_by_weekday(rows.withColumn("day_of_week", F.weekday("purchase_time")))
 
 
 # --- card payments --------------------------------------------------------------------

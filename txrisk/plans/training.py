@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from ..operators import evaluation as ev
 from ..operators import geo, models, preprocessing as pp, sampling, selection
 from ..sources.tables import read_table, require_columns, save
-from .common import cleaned_purchases, enriched_from_clean, enriched_purchases, out_folder, write_and_read
+from .common import (cleaned_purchases, enriched_from_clean, enriched_purchases, geolocated_purchases, materialize,
+                     out_folder, valid_purchases, write_and_read)
 
 
 # --- enriched table ----------------------------------------------------------------
@@ -50,11 +51,13 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pp.stratified_split(_enriched(spark, data_dir), 0.2, 42).select("purchase_id", "split")
+    rows = materialize(spark, valid_purchases(spark, data_dir, ["class"]))
+    return pp.stratified_split(rows, 0.2, 42).select("purchase_id", "split")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pp.stratified_folds(_enriched(spark, data_dir), 5).select("purchase_id", "class", "fold")
+    rows = materialize(spark, valid_purchases(spark, data_dir, ["class"]))
+    return pp.stratified_folds(rows, 5).select("purchase_id", "class", "fold")
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +71,7 @@ def scale_std(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pp.fit_modes(_enriched(spark, data_dir))
+    return pp.fit_modes(materialize(spark, geolocated_purchases(spark, data_dir, ["source", "browser", "sex"])))
 
 
 def _fitted_on_all(spark: SparkSession, data_dir: str, folder: str | None = None):
@@ -87,7 +90,7 @@ def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pp.class_weights(enriched_purchases(spark, data_dir))
+    return pp.class_weights(valid_purchases(spark, data_dir, ["class"]))
 
 
 def sanitize_names(spark: SparkSession, data_dir: str) -> DataFrame:
