@@ -99,25 +99,31 @@ def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([test(a, b) for a, b in zip(left, right)], dtype=bool)
 
 
-def _candidates(buckets: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs of a bucket's hubs and its members in other components.
+def _with_hubs(buckets: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
+    """The members of buckets that span several components, with their bucket's next hubs.
 
     The first turn has one hub, the smallest document id, which settles most members.
-    Later ones take ``HUBS`` hubs, the first in as many orders of all nodes, for what is
-    still apart. As the orders are the same everywhere, buckets with similar members share
-    their hubs, and a bucket's pairs are at most ``HUBS`` times its members.
+    Later ones have up to ``HUBS`` for what is still apart: the first node of each residue
+    class in an order of all nodes. As the order is the same everywhere, buckets with
+    similar members share their hubs.
     """
     if components is None:
         buckets = buckets.withColumn("component", F.col("node"))
     else:
         buckets = buckets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    orders = [F.xxhash64("node", F.lit(turn * HUBS + i)) for i in range(HUBS)] if turn else [F.col("first_id")]
-    firsts = [F.min(F.struct(order.alias("order"), "node", "component")) for order in orders]
-    hubs = (buckets.groupBy("band").agg(
-        F.array_distinct(F.array(*[F.struct(first["node"].alias("hub"), first["component"].alias("own")) for first in firsts]))
-        .alias("hubs"), F.min("component").alias("least"), F.max("component").alias("most"))
+    order, n = (F.xxhash64("node"), HUBS) if turn else (F.col("first_id"), 1)
+    hub = F.struct(order.alias("order"), F.col("node").alias("hub"), F.col("component").alias("own"), F.col("size").alias("hub_size"))
+    firsts = [F.min(F.when(F.pmod(order, F.lit(n)) == i, hub)) for i in range(n)] if n > 1 else [F.min(hub)]
+    hubs = (buckets.groupBy("band").agg(F.array_compact(F.array(*firsts)).alias("hubs"), F.min("component").alias("least"),
+                                        F.max("component").alias("most"))
             .where("least != most").select("band", "hubs"))
-    return (buckets.join(hubs, "band").select("node", "component", F.inline("hubs")).where("component != own")
+    return buckets.join(hubs, "band")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs of hubs and members in other components whose set sizes allow a link."""
+    return (members.select("node", "component", "size", F.inline("hubs")).where("component != own")
+            .where(100 * F.least("size", "hub_size") >= SIMILARITY_PERCENT * F.greatest("size", "hub_size"))
             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
 
 
@@ -130,18 +136,20 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     without words are linked with nothing. Repeated rows get equal results; ``text_key``,
     ``xxhash64`` of the text, tells apart different texts under one id.
 
-    Buckets are compared hub by hub until a turn links nothing new, so no bucket is ever
-    expanded into all its pairs. Two sets at the least similarity meet in no band with a
-    chance of about 5 in a million.
+    All members of a bucket are compared with its hubs, which then leave it. This ends when
+    what is left of every bucket is one component, or when a turn of several hubs per
+    bucket links nothing new, so groups of copies take few comparisons and large buckets of
+    unlike texts are not expanded into all their pairs. Two sets at the least similarity
+    meet in no band with a chance of about 5 in a million.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sketches = stored(spark, docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
         _sketch, f"doc_id {id_type}, text_key long, n_shingles long, node long, bands array<long>"), "sketches")
     found = sketches.where("n_shingles > 0")
-    nodes = found.groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    nodes = found.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"))
     members = (found.select("doc_id", "node", "bands").join(nodes, ["node"])
                .where(F.col("doc_id").eqNullSafe(F.col("first_id"))).dropDuplicates(["node"]))
-    bands = members.select("node", "first_id", F.explode("bands").alias("band"))
+    bands = members.select("node", "first_id", "size", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     buckets = stored(spark, bands.join(shared, "band"), "buckets")
     wanted = buckets.select("first_id").distinct()
@@ -150,14 +158,20 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
                   .dropDuplicates(["node"]), "sets")
 
     components, turn = None, 0
+    members = _with_hubs(buckets, components, turn)
     while True:
-        pairs = _candidates(buckets, components, turn)
-        new = stored(spark, pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+        new = stored(spark, _candidates(members).join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
                      .where(_similar("left", "right")).select("a", "b"), "links")
-        if new.isEmpty():
+        if not new.isEmpty():
+            known = new if components is None else new.union(components)  # a component is a star around its least node
+            components = connected_components(spark, known)
+        elif turn:
+            break
+        rest = members.where(~F.exists("hubs", lambda hub: hub["hub"] == F.col("node"))).select("band", "node", "first_id", "size")
+        turn += 1
+        members = stored(spark, _with_hubs(rest, components, turn), "members")
+        if members.isEmpty():
             break
-        known = new if components is None else new.union(components)  # a component is a star around its least node
-        components, turn = connected_components(spark, known), turn + 1
 
     if components is None:
         components = spark.createDataFrame([], "node long, component long")
