@@ -12,6 +12,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,6 +168,19 @@ def test_token_counts_equal_the_library(spark, docs):
     assert _rows(token_counts.count_tokens(spark, docs), "doc_id", "n_bytes", "n_tokens") == sorted(want, key=repr)
 
 
+def test_rare_shingles_find_all_links_among_texts_with_a_common_passage(spark):
+    common = _prose(50, 120)
+    texts = [f"{common} {_prose(100 + i, 90)}" for i in range(60)]
+    texts += [text + " " + _prose(200 + i, 20 + 4 * i) for i, text in enumerate(texts[:12])]
+    sets = near_dedup.shingle_sets(pa.array(texts))
+    links = {(i, j) for j in range(len(sets)) for i in range(j)
+             if 100 * len(np.intersect1d(sets[i], sets[j])) >= 75 * len(np.union1d(sets[i], sets[j]))}
+    members = spark.createDataFrame([(i, i, len(s)) for i, s in enumerate(sets)], "node long, component long, size long")
+    shingles = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(sets)], "node long, shingles binary")
+    pairs = {tuple(r) for r in near_dedup.candidates_by_rare_shingles(spark, members, shingles).collect()}
+    assert links and links <= pairs and len(pairs) < 100
+
+
 def test_near_duplicates_share_the_smallest_id(spark, docs):
     got = {r["doc_id"]: r for r in near_dedup.find_near_duplicates(spark, docs).collect()}
     groups = {i: r["component_id"] for i, r in got.items() if r["component_id"] != i}

@@ -127,6 +127,54 @@ def _candidates(members: DataFrame) -> DataFrame:
             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per node and shingle."""
+    for batch in batches:
+        for part in slices(batch, "shingles"):
+            sets = [np.frombuffer(s.as_py(), np.int64) for s in part.column("shingles")]
+            lengths = [len(s) for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(part.column(name).to_numpy(), lengths)) for name in ("node", "component", "size")]
+                + [pa.array(np.concatenate(sets))], ["node", "component", "size", "shingle"])
+
+
+def candidates_by_rare_shingles(spark: SparkSession, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of members in different components that can still be links, as ``a < b``.
+
+    Needs ``node``, ``component`` and ``size`` of the members, and ``node`` and ``shingles`` in ``sets``.
+    Whatever the order of shingles, two sets that share three quarters of their union have
+    one in common among the first quarter of each, and enough others from there on. Rare
+    shingles come first here, so that texts which only share a widespread passage do not meet.
+    """
+    nodes = members.select("node", "component", "size").distinct()
+    rows = nodes.join(sets, "node").mapInArrow(_shingle_rows, "node long, component long, size long, shingle long")
+    spread = (rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
+              .where("least != most").select("shingle", "n"))
+    own = F.col("size") - F.size("shared")  # those found in no other component come first of all
+    first = F.floor((100 - SIMILARITY_PERCENT) * F.col("size") / 100) + 1
+    head = F.slice("shared", F.lit(1), F.greatest(first - own, F.lit(0)).cast("int"))
+    heads = stored(spark, rows.join(spread, "shingle").groupBy("node", "component", "size")
+                   .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+                   .select("node", "component", "size", F.inline(F.transform(head, lambda x, i: F.struct(
+                       x["shingle"].alias("shingle"), (F.size("shared") - i).alias("rest"))))), "heads")
+    most_shared = F.least("rest", "other_rest")
+    return (heads.join(heads.toDF("other", "own", "other_size", "shingle", "other_rest"), "shingle")
+            .where("node < other and component != own")
+            .where((100 + SIMILARITY_PERCENT) * most_shared >= SIMILARITY_PERCENT * (F.col("size") + F.col("other_size")))
+            .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct())
+
+
+def _links(spark: SparkSession, candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """The candidates whose full sets are similar."""
+    return stored(spark, candidates.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+                  .where(_similar("left", "right")).select("a", "b"), "links")
+
+
+def _joined(spark: SparkSession, links: DataFrame, components: DataFrame | None) -> DataFrame:
+    """Components after further links; a known component is a star around its least node."""
+    return connected_components(spark, links if components is None else links.union(components))
+
+
 def find_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_key`` of every document.
 
@@ -136,10 +184,11 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     without words are linked with nothing. Repeated rows get equal results; ``text_key``,
     ``xxhash64`` of the text, tells apart different texts under one id.
 
-    All members of a bucket are compared with its hubs, which then leave it. This ends when
-    what is left of every bucket is one component, or when a turn of several hubs per
-    bucket links nothing new, so groups of copies take few comparisons and large buckets of
-    unlike texts are not expanded into all their pairs. Two sets at the least similarity
+    All members of a bucket are compared with its hubs, which then leave it, until what is
+    left of every bucket is one component or a turn of several hubs per bucket links
+    nothing new. Groups of copies take few comparisons that way. What is then left, mostly
+    unlike texts that share a passage, is searched by rare shingles, which finds every
+    remaining link without comparing all pairs of a bucket. Two sets at the least similarity
     meet in no band with a chance of about 5 in a million.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -159,18 +208,18 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     components, turn = None, 0
     members = _with_hubs(buckets, components, turn)
-    while True:
-        new = stored(spark, _candidates(members).join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-                     .where(_similar("left", "right")).select("a", "b"), "links")
-        if not new.isEmpty():
-            known = new if components is None else new.union(components)  # a component is a star around its least node
-            components = connected_components(spark, known)
-        elif turn:
-            break
+    while turn == 0 or not members.isEmpty():
+        links = _links(spark, _candidates(members), sets)
+        linked = not links.isEmpty()
+        if linked:
+            components = _joined(spark, links, components)
         rest = members.where(~F.exists("hubs", lambda hub: hub["hub"] == F.col("node"))).select("band", "node", "first_id", "size")
         turn += 1
         members = stored(spark, _with_hubs(rest, components, turn), "members")
-        if members.isEmpty():
+        if turn > 1 and not linked:
+            links = _links(spark, candidates_by_rare_shingles(spark, members, sets), sets)
+            if not links.isEmpty():
+                components = _joined(spark, links, components)
             break
 
     if components is None:
