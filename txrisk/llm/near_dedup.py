@@ -3,7 +3,8 @@
 A document is the set of its five-word shingles. Documents with equal sets are one node.
 The hashes of a set fall into 128 bins, whose minima are its signature; empty bins borrow
 from others in an order of their own. Nodes that agree in a band of four bins share a
-bucket, where all are compared with a few of them, the hubs, on their full sets.
+bucket, where all are compared with one of them, the hub, on their full sets. What stays
+apart in a bucket is searched by rare shingles.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from .words import hash_words, mix, slices
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BINS, BAND_BINS = 128, 4
-HUBS = 4
 _BIN_SHIFT = np.uint64(57)
 #: For each bin, the order in which it looks for a filled bin, itself first.
 _LENDERS = np.argsort(np.random.RandomState(11).rand(BINS, BINS), axis=1).astype(np.int16)
@@ -99,32 +99,11 @@ def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([test(a, b) for a, b in zip(left, right)], dtype=bool)
 
 
-def _with_hubs(buckets: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
-    """The members of buckets that span several components, with their bucket's next hubs.
-
-    The first turn has one hub, the smallest document id, which settles most members.
-    Later ones have up to ``HUBS`` for what is still apart: the first node of each residue
-    class in an order of all nodes. As the order is the same everywhere, buckets with
-    similar members share their hubs.
-    """
-    if components is None:
-        buckets = buckets.withColumn("component", F.col("node"))
-    else:
-        buckets = buckets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    order, n = (F.xxhash64("node"), HUBS) if turn else (F.col("first_id"), 1)
-    hub = F.struct(order.alias("order"), F.col("node").alias("hub"), F.col("component").alias("own"), F.col("size").alias("hub_size"))
-    firsts = [F.min(F.when(F.pmod(order, F.lit(n)) == i, hub)) for i in range(n)] if n > 1 else [F.min(hub)]
-    hubs = (buckets.groupBy("band").agg(F.array_compact(F.array(*firsts)).alias("hubs"), F.min("component").alias("least"),
-                                        F.max("component").alias("most"))
-            .where("least != most").select("band", "hubs"))
-    return buckets.join(hubs, "band")
-
-
-def _candidates(members: DataFrame) -> DataFrame:
-    """Pairs of hubs and members in other components whose set sizes allow a link."""
-    return (members.select("node", "component", "size", F.inline("hubs")).where("component != own")
-            .where(100 * F.least("size", "hub_size") >= SIMILARITY_PERCENT * F.greatest("size", "hub_size"))
-            .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
+def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets that span several components."""
+    members = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = members.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    return members.join(several, "band", "left_semi")
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,11 +149,6 @@ def _links(spark: SparkSession, candidates: DataFrame, sets: DataFrame) -> DataF
                   .where(_similar("left", "right")).select("a", "b"), "links")
 
 
-def _joined(spark: SparkSession, links: DataFrame, components: DataFrame | None) -> DataFrame:
-    """Components after further links; a known component is a star around its least node."""
-    return connected_components(spark, links if components is None else links.union(components))
-
-
 def find_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_key`` of every document.
 
@@ -184,11 +158,11 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     without words are linked with nothing. Repeated rows get equal results; ``text_key``,
     ``xxhash64`` of the text, tells apart different texts under one id.
 
-    All members of a bucket are compared with its hubs, which then leave it, until what is
-    left of every bucket is one component or a turn of several hubs per bucket links
-    nothing new. Groups of copies take few comparisons that way. What is then left, mostly
-    unlike texts that share a passage, is searched by rare shingles, which finds every
-    remaining link without comparing all pairs of a bucket. Two sets at the least similarity
+    All members of a bucket are compared with its hub, the one with the smallest document
+    id, which settles most groups of copies with few comparisons. Members of buckets that
+    still span several components, mostly unlike texts that share a passage, are then
+    searched by rare shingles, which finds every remaining link without comparing all
+    pairs of a bucket. Two sets at the least similarity
     meet in no band with a chance of about 5 in a million.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -199,31 +173,23 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     members = (found.select("doc_id", "node", "bands").join(nodes, ["node"])
                .where(F.col("doc_id").eqNullSafe(F.col("first_id"))).dropDuplicates(["node"]))
     bands = members.select("node", "first_id", "size", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    hub = F.min(F.struct("first_id", F.col("node").alias("hub"), F.col("size").alias("hub_size"))).alias("hub")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n"), hub).where("n > 1").select("band", "hub.hub", "hub.hub_size")
     buckets = stored(spark, bands.join(shared, "band"), "buckets")
     wanted = buckets.select("first_id").distinct()
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
     sets = stored(spark, texts.select("text").mapInArrow(_full_sets, "node long, shingles binary")
                   .dropDuplicates(["node"]), "sets")
 
-    components, turn = None, 0
-    members = _with_hubs(buckets, components, turn)
-    while turn == 0 or not members.isEmpty():
-        links = _links(spark, _candidates(members), sets)
-        linked = not links.isEmpty()
-        if linked:
-            components = _joined(spark, links, components)
-        rest = members.where(~F.exists("hubs", lambda hub: hub["hub"] == F.col("node"))).select("band", "node", "first_id", "size")
-        turn += 1
-        members = stored(spark, _with_hubs(rest, components, turn), "members")
-        if turn > 1 and not linked:
-            links = _links(spark, candidates_by_rare_shingles(spark, members, sets), sets)
-            if not links.isEmpty():
-                components = _joined(spark, links, components)
-            break
-
-    if components is None:
-        components = spark.createDataFrame([], "node long, component long")
+    others = buckets.where("node != hub")
+    to_hubs = (others.where(100 * F.least("size", "hub_size") >= SIMILARITY_PERCENT * F.greatest("size", "hub_size"))
+               .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
+    links = _links(spark, to_hubs, sets)
+    components = connected_components(spark, links)
+    further = _links(spark, candidates_by_rare_shingles(spark, _apart(others, components), sets), sets)
+    if not further.isEmpty():
+        components = connected_components(spark, further.union(components))  # a component is a star around its least node
+
     labelled = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     labels = labelled.join(labelled.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
     out = sketches.select("doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
