@@ -137,7 +137,7 @@ def leaked_items(spark: SparkSession, benchmark: DataFrame, text: Column, min_co
                 ("item_id", pa.int64()), ("n_tiles", pa.int32()), ("matched_words", pa.int32()),
                 ("item_words", pa.int32()), ("coverage", pa.float64())])))
 
-        return find(text)
+        return find.asNondeterministic()(text)  # evaluated once, where the caller puts it
 
     found = [finder(block) for block in _blocks(benchmark)]
     return F.concat(*found) if found else F.array().cast(_MATCHES)
