@@ -101,6 +101,19 @@ def test_a_host_of_mostly_failing_documents_loses_all(spark):
     assert {r["doc_id"] for r in kept.where("kept").collect()} == set(range(40))
 
 
+def test_junk_goes_and_short_texts_of_good_hosts_stay(spark):
+    # Junk made up for the test: symbols, repeated lines, too short and too long words.
+    junk = [" ".join(f"{w}##" if i % 4 == 0 else w for i, w in enumerate(_prose(300, 100).split())),
+            "\n".join([_prose(301, 60), *["menu"] * 3, *["home"] * 3]),
+            " ".join(str(i) for i in range(90)), " ".join(f"{i:015d}" for i in range(60))]
+    rows = [(i, _prose(i, 100), "good") for i in range(60)] + [(100 + i, t, "good") for i, t in enumerate(junk)]
+    rows += [(200, "a short but proper text", "good"), (201, "a short but proper text", None), (202, "", "good")]
+    rows += [(300 + i, _prose(i, 100), "mixed") for i in range(60)] + [(400 + i, junk[0], "mixed") for i in range(40)]
+    rows += [(500, "a short but proper text", "mixed")]
+    judged = host_quality.judge_by_host(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r["doc_id"] for r in judged.where("kept").collect()} == {*range(60), 200, *range(300, 360)}
+
+
 def test_languages_are_found_on_held_out_texts(spark):
     vocabularies = {"aa": "bada gado dabo gaba".split(), "bb": "miru riku kimu ruki".split()}
     rows = [(i, _prose(i, 40, vocabularies[lang]), lang) for i in range(200) for lang in [("aa", "bb")[i % 2]]]

@@ -2,9 +2,10 @@
 
 Each document is measured and tested against simple rules. The share of failing
 documents of a host, shrunk towards the typical host by a beta prior fitted to all
-hosts, then decides whether the host as a whole is trusted: a host of which most
-documents fail loses its remaining ones too, unless it is so small that its failures
-may be chance.
+hosts, then decides how far the host is trusted: a host of which most documents fail
+loses its remaining ones too, unless it is so small that its failures may be chance.
+A text that is merely short says little about itself, so it stays if its host is a
+good one.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from .storage import stored
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+MAX_SYMBOL_PERCENT = 10
+MAX_DUP_LINE_PERCENT = 50
+MEAN_WORD_CHARS = (3, 10)
 MAX_HOST_FAILURES = 0.5
 SYMBOLS = "#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -46,11 +50,12 @@ def _repeat_words(tokens: Column) -> Column:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and the five measures of each text, a null text having none.
+    """``doc_id``, ``source``, ``n_lines`` and the five measures of each text, a null text having none.
 
     ``n_words``; ``word_chars``, the characters in them; ``n_symbols``, the characters
     among ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal an earlier line;
     ``n_repeat_words``, words in three-word windows found twice or more in the text.
+    ``n_lines`` counts the lines with a word.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), has_word)
@@ -59,8 +64,20 @@ def measure(docs: DataFrame) -> DataFrame:
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         _repeat_words(w).alias("n_repeat_words"))).alias("w"),
         F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-    ).select("doc_id", "source", "w.n_words", "w.word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words")
+        let(lines, lambda x: F.struct(
+            F.size(x).cast("long").alias("n_lines"),
+            (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))).alias("x"),
+    ).select("doc_id", "source", "x.n_lines", "w.n_words", "w.word_chars", "n_symbols", "x.n_dup_lines", "w.n_repeat_words")
+
+
+def _is_junk() -> Column:
+    """Whether a measured text shows junk, however long it is; a text without words does."""
+    shortest, longest = MEAN_WORD_CHARS
+    return ((F.col("n_words") == 0)
+            | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+            | (100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * F.col("n_words"))
+            | (100 * F.col("n_dup_lines") > MAX_DUP_LINE_PERCENT * F.col("n_lines"))
+            | ~F.col("word_chars").between(shortest * F.col("n_words"), longest * F.col("n_words")))
 
 
 def host_failure_rates(judged: DataFrame) -> DataFrame:
@@ -71,7 +88,7 @@ def host_failure_rates(judged: DataFrame) -> DataFrame:
     1,000 documents. The rate is the posterior mean.
     """
     hosts = judged.where("source is not null").groupBy("source").agg(
-        F.count("*").alias("n_docs"), F.count_if("base_failed").alias("n_failed"))
+        F.count("*").alias("n_docs"), F.count_if(F.col("base_failed") | F.col("is_junk")).alias("n_failed"))
     rate = F.col("n_failed") / F.col("n_docs")
     spread = hosts.agg((F.sum("n_failed") / F.sum("n_docs")).alias("mean"), F.var_pop(rate).alias("var"),
                        F.avg(1 / F.col("n_docs")).alias("chance"))
@@ -86,15 +103,22 @@ def host_failure_rates(judged: DataFrame) -> DataFrame:
 def judge_by_host(spark: SparkSession, docs: DataFrame, max_host_failures: float = MAX_HOST_FAILURES) -> DataFrame:
     """One row per document: its measures, ``base_failed``, the host's ``failure_rate`` and ``kept``.
 
-    Needs ``doc_id``, ``text`` and ``source`` (the host); other columns are ignored. A
-    document fails with fewer than 50 words or with over half of its words in repeated
-    windows. It is kept if it passes and its host's shrunk failure rate is at most
-    ``max_host_failures``. Documents without a host are judged alone. Null and empty
+    Needs ``doc_id``, ``text`` and ``source`` (the host); other columns are ignored.
+    ``base_failed`` marks fewer than 50 words or over half of the words in repeated
+    windows. A text is junk if over half of its words lie in repeated windows, its
+    symbols exceed a tenth of its words, over half of its lines repeat earlier ones, or
+    its words have fewer than 3 or more than 10 characters on average. Both kinds of
+    failure count for the host.
+
+    Junk is never kept. Other texts are kept if their host's shrunk failure rate is at
+    most ``max_host_failures``, those of fewer than 50 words if it is at most half of
+    that. Documents without a host are judged alone, and short ones fail. Null and empty
     texts fail. Repeated rows are judged and returned each.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    judged = stored(spark, measure(docs).withColumn("base_failed", failed), "text-measures")
+    judged = stored(spark, measure(docs).withColumns({"base_failed": failed, "is_junk": _is_junk()}), "text-measures")
     hosts = host_failure_rates(judged).select("source", "failure_rate")
-    trusted = F.coalesce(F.col("failure_rate") <= max_host_failures, F.lit(True))
+    limit = F.when(F.col("base_failed"), max_host_failures / 2).otherwise(max_host_failures)
+    trusted = F.coalesce(F.col("failure_rate") <= limit, ~F.col("base_failed"))
     return judged.join(hosts, "source", "left").select(
-        "doc_id", *MEASURES, "base_failed", (~F.col("base_failed") & trusted).alias("kept"), "source", "failure_rate")
+        "doc_id", *MEASURES, "base_failed", (~F.col("is_junk") & trusted).alias("kept"), "source", "failure_rate")
