@@ -63,6 +63,15 @@ def test_repeated_line_windows_go_and_first_ones_stay(spark, docs):
     assert got[0]["found"] == "x" and got[0]["window"] == "y"
 
 
+def test_copies_of_texts_shorter_than_a_window_go(spark):
+    texts = ["one line", "one line", "two\nlines", "two\nlines", "two", "two\nlines\n", "two\nlines\nmore", " ", " ", None, "one line"]
+    frame = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")
+    got = _rows(line_dedup.remove_repeated_lines(spark, frame), "doc_id", "text", "n_lines", "n_removed")
+    gone = {1: 1, 3: 2, 10: 1}
+    want = [(i, "" if i in gone else t, 0 if t is None else t.count("\n") + 1, gone.get(i, 0)) for i, t in enumerate(texts)]
+    assert got == sorted([*want, want[0]], key=repr)
+
+
 def test_repeated_passages_match_brute_force(spark, docs):
     unique = docs.dropDuplicates(["doc_id"]).where("doc_id is not null")
     seen, want = set(), []

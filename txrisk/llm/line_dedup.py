@@ -2,7 +2,8 @@
 
 Every three consecutive lines form a window. A window whose lines already occurred
 earlier (in a document with a smaller id, or further up in the same one) is a repeat;
-all lines that lie in a repeated window are removed. Single common lines stay.
+all lines that lie in a repeated window are removed. A text of fewer lines is one window
+by itself, so copies of it go as a whole. One or two common lines within longer texts stay.
 """
 
 from __future__ import annotations
@@ -14,18 +15,19 @@ from .columns import has_word, let
 from .storage import stored
 
 WINDOW_LINES = 3
+NO_LINE = "\n"  # stands for the lines a short text lacks; no line can equal it
 _JOINED = ["__repeats_id", "__repeats_text", "__repeats_starts"]  # beside any columns of the documents
 
 
 def _window_hashes(text: Column, size: int) -> Column:
-    """(position, hash) of each run of ``size`` lines that holds a word; a short text has none."""
+    """(position, hash) of each run of ``size`` lines that holds a word; a shorter text is one run."""
     def hashes(lines: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(lines) - size), lambda at: F.struct(
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(lines) - size, F.lit(0))), lambda at: F.struct(
             at.alias("at"),
             F.when(has_word(F.array_join(F.slice(lines, at + 1, size), "")),
-                   F.xxhash64(*[F.get(lines, at + i) for i in range(size)])).alias("window")))
+                   F.xxhash64(*[F.coalesce(F.get(lines, at + i), F.lit(NO_LINE)) for i in range(size)])).alias("window")))
 
-    return F.when(F.size(F.split(text, "\n")) >= size, let(F.split(text, "\n"), hashes))
+    return F.when(text.isNotNull(), let(F.split(text, "\n"), hashes))
 
 
 def _without(text: Column, starts: Column, size: int) -> Column:
@@ -40,8 +42,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, window: int = WI
 
     Needs ``doc_id`` and ``text``; other columns pass through, but for those named like
     the two counts, which are replaced. Lines are compared exactly, as split at ``\\n``.
-    Null texts stay null with no lines; empty texts and texts of fewer than ``window``
-    lines stay as they are. A text whose lines all repeat becomes empty. Rows that agree in id and text are one document
+    Null texts stay null with no lines; texts without a word stay as they are. A text
+    whose lines all repeat becomes empty. Rows that agree in id and text are one document
     stored several times and are all cleaned alike; of other equal texts the smallest
     id keeps its lines.
 
@@ -62,7 +64,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, window: int = WI
     joined = docs.join(repeats, F.col("doc_id").eqNullSafe(own_id) & (F.xxhash64("text") == own_text), "left")
     lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
     cleaned = F.when(starts.isNull(), F.col("text")).otherwise(_without(F.col("text"), starts, window))
-    removed = F.coalesce(F.size(F.array_distinct(F.flatten(F.transform(
+    covered = F.coalesce(F.size(F.array_distinct(F.flatten(F.transform(
         starts, lambda at: F.sequence(at, at + window - 1))))), F.lit(0))
+    removed = F.least(lines, covered)
     return joined.select(*[cleaned.alias(c) if c == "text" else F.col(c) for c in docs.columns],
                          lines.cast("long").alias("n_lines"), removed.cast("long").alias("n_removed"))
