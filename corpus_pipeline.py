@@ -31,11 +31,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    copies = near_dedup.find_near_duplicates(spark, docs).where(~F.col("kept")).select(
-        F.col("doc_id").alias("__copy_id"), F.col("text_key").alias("__copy_text")).distinct()
-    is_copy = F.col("doc_id").eqNullSafe(F.col("__copy_id")) & (F.xxhash64("text") == F.col("__copy_text"))
-    return docs.join(copies, is_copy, "left_anti")
+    """Keep one row of each group of near-duplicates, with the smallest id of the group."""
+    kept = near_dedup.documents_to_keep(spark, docs).select(F.struct("doc_id", "text_key").alias("__key"))
+    keyed = docs.withColumn("__key", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+    return keyed.join(kept, "__key", "left_semi").dropDuplicates(["__key"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

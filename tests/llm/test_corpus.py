@@ -210,6 +210,17 @@ def test_near_duplicates_share_the_smallest_id(spark, docs):
     assert [got[i]["n_shingles"] for i in (8, 9, 10, 11)] == [0, 0, 0, 1] and got[9]["kept"]
 
 
+def test_one_row_of_each_group_of_near_duplicates_goes_on(spark):
+    text, other = _prose(1, 300), _prose(2, 300)
+    rows = [(1, text), (1, text), (1, text + " end"), (1, other), (2, text), (3, None), (3, None), (3, "!"), (None, text),
+            (None, _prose(3, 300)), (None, _prose(3, 300))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, frame, "").collect()]
+    first = [row for row in got if row in rows[:3]]
+    assert len(first) == 1
+    assert sorted(got, key=repr) == sorted([*first, (1, other), (3, None), (3, "!"), (None, rows[-1][1])], key=repr)
+
+
 def test_archives_return_the_pages(spark, tmp_path):
     html = ["<p>é</p>", "<p>é</p>", None, "", "WARC/1.1\r\nWARC-Type: response\r\n\r\nx\r\n\r\n"]
     pages = spark.createDataFrame([(i, "http://a b\r\n", h) for i, h in enumerate(html)], "page_id long, url string, html string")

@@ -149,6 +149,17 @@ def _links(spark: SparkSession, candidates: DataFrame, sets: DataFrame) -> DataF
                   .where(_similar("left", "right")).select("a", "b"), "links")
 
 
+def documents_to_keep(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text_key`` of one document for each group of near-duplicates.
+
+    Unlike texts that share an id are groups of their own, as is each text without words.
+    """
+    kept = _labelled(spark, docs).where("kept")
+    alone = F.when(F.col("component").isNull(), F.struct("doc_id", "text_key"))
+    return (kept.groupBy("component", alone.alias("alone")).agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+            .select("first.doc_id", "first.text_key"))
+
+
 def find_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_key`` of every document.
 
@@ -165,6 +176,11 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     pairs of a bucket. Two sets at the least similarity
     meet in no band with a chance of about 5 in a million.
     """
+    return _labelled(spark, docs).drop("component")
+
+
+def _labelled(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The near-duplicates with their ``component``, which is null for texts without words."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sketches = stored(spark, docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
         _sketch, f"doc_id {id_type}, text_key long, n_shingles long, node long, bands array<long>"), "sketches")
@@ -194,6 +210,6 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     labels = labelled.join(labelled.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
     out = sketches.select("doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
     component_id = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return out.join(labels.select("node", "component_id"), "node", "left").select(
+    return out.join(labels.select("node", "component", "component_id"), "node", "left").select(
         "doc_id", "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept"),
-        "text_key")
+        "text_key", "component")
