@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
-from . import (compression_quality, decontaminate, host_quality, language_mix, line_dedup, near_dedup, packing,
-               passage_dedup, token_counts, warc)
+from . import (compression_quality, decontaminate, exact_dedup, host_quality, language_mix, line_dedup, near_dedup,
+               packing, passage_dedup, token_counts, warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_warc(spark, path).select(
         F.col("page_id").cast(id_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(id_type).alias("refers_to"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are exact copies of others but for the case of A-Z, and which one stays."""
+    docs = _table(spark, data_dir, "documents")
+    path = f"{data_dir.rstrip('/')}/documents.parque[t]"  # a pattern: a stream takes a single file only through one
+    index = new_work_dir(spark, "text-index")
+    exact_dedup.start_index(spark.readStream.schema(docs.schema).parquet(path), index).awaitTermination()
+    return exact_dedup.find_copies(spark, docs, exact_dedup.read_index(spark, index))
