@@ -21,6 +21,7 @@ from .storage import stored
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+NO_RESERVED_SPACE = ("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -46,9 +47,11 @@ def start_index(arriving: DataFrame, checkpoint_dir: str, digest: Callable[[Colu
     """Bring the index in ``checkpoint_dir`` up to date with the stream ``arriving``, then stop.
 
     ``arriving`` reads Parquet files with ``doc_id`` and ``text``. Files that an earlier
-    run has indexed are not read again.
+    run has indexed are not read again. Each partition of the state has a store of its own,
+    so the session is told not to reserve disk space for them.
     """
     conf = arriving.sparkSession.conf
+    conf.set(*NO_RESERVED_SPACE)
     before = conf.get(STATE_PROVIDER, None)
     conf.set(STATE_PROVIDER, ON_DISK)
     try:
