@@ -110,7 +110,7 @@ def test_a_host_of_mostly_failing_documents_loses_all(spark):
     assert {r["doc_id"] for r in kept.where("kept").collect()} == set(range(40))
 
 
-def test_junk_goes_and_short_texts_of_good_hosts_stay(spark):
+def test_junk_and_short_texts_go(spark):
     # Junk made up for the test: symbols, repeated lines, too short and too long words.
     junk = [" ".join(f"{w}##" if i % 4 == 0 else w for i, w in enumerate(_prose(300, 100).split())),
             "\n".join([_prose(301, 60), *["menu"] * 3, *["home"] * 3]),
@@ -120,7 +120,15 @@ def test_junk_goes_and_short_texts_of_good_hosts_stay(spark):
     rows += [(300 + i, _prose(i, 100), "mixed") for i in range(60)] + [(400 + i, junk[0], "mixed") for i in range(40)]
     rows += [(500, "a short but proper text", "mixed")]
     judged = host_quality.judge_by_host(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"))
-    assert {r["doc_id"] for r in judged.where("kept").collect()} == {*range(60), 200, *range(300, 360)}
+    assert {r["doc_id"] for r in judged.where("kept").collect()} == {*range(60), *range(300, 360)}
+    assert judged.where("kept and base_failed").isEmpty()
+
+
+def test_words_end_at_ascii_white_space_alone(spark):
+    texts = ["abc \u0085", "\u2028 a\u2029", " " * 200_000 + "x" + " " * 200_000 + "y", "a b c " * 30_000 + "a b"]
+    judged = host_quality.judge_by_host(spark, spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)],
+                                                                     "doc_id long, text string, source string"))
+    assert _rows(judged, "doc_id", "n_words", "n_repeat_words") == [(0, 2, 0), (1, 2, 0), (2, 2, 0), (3, 90_002, 90_002)]
 
 
 def test_languages_are_found_on_held_out_texts(spark):
@@ -237,6 +245,17 @@ def test_archives_return_the_pages(spark, tmp_path):
     assert _rows(read.where("record_type = 'revisit'"), "page_id") == [("1",), ("3",)]
 
 
+def test_archives_of_repeated_rows_missing_ids_and_no_pages(spark, tmp_path):
+    schema = "page_id long, url string, html string"
+    rows = [(2, "u", "a"), (2, "u", "a"), (3, "u", "a"), (None, "u", "a"), (None, None, "b"), (4, "u", "c")]
+    warc.write_warc(spark.createDataFrame(rows, schema), f"{tmp_path}/odd")
+    found = _rows(warc.read_warc(spark, f"{tmp_path}/odd"), "page_id", "record_type", "refers_to", "payload")
+    assert found == sorted([*[("2", "response", None, b"a")] * 2, ("3", "revisit", "2", None), (None, "revisit", "2", None),
+                            (None, "response", None, b"b"), ("4", "response", None, b"c")], key=repr)
+    warc.write_warc(spark.createDataFrame([], schema), f"{tmp_path}/none")
+    assert warc.read_warc(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     for found in (line_dedup.remove_repeated_lines(spark, empty), passage_dedup.remove_repeated_passages(spark, empty),

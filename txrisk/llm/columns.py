@@ -21,8 +21,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def words(text: Column) -> Column:
     """The words of a text: runs of characters other than ASCII white space (null: none)."""
-    bare = F.regexp_replace(F.coalesce(text, F.lit("")), f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$", "")
-    return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, f"[{WHITE_SPACE}]+"))
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{WHITE_SPACE}]+"), "")
 
 
 def has_word(text: Column) -> Column:

@@ -4,8 +4,6 @@ Each document is measured and tested against simple rules. The share of failing
 documents of a host, shrunk towards the typical host by a beta prior fitted to all
 hosts, then decides how far the host is trusted: a host of which most documents fail
 loses its remaining ones too, unless it is so small that its failures may be chance.
-A text that is merely short says little about itself, so it stays if its host is a
-good one.
 """
 
 from __future__ import annotations
@@ -31,17 +29,24 @@ def _repeat_words(tokens: Column) -> Column:
 
     Windows are sorted as numbers holding a hash in the upper bits and the position in
     the lower ones, so that equal windows become neighbours: linear memory and n log n
-    time for texts of any length.
+    time for texts of any length. Where neighbours' hashes agree, the words decide.
     """
+    def repeated(w: Column, at: Column) -> Column:
+        windows = F.sort_array(F.transform(at, lambda p: F.struct(
+            F.concat_ws(" ", F.get(w, p), F.get(w, p + 1), F.get(w, p + 2)).alias("words"), p.alias("at"))))
+        return let(windows, lambda x: F.sort_array(F.transform(F.filter(x, lambda own, i: (
+            own["words"].eqNullSafe(F.get(x, i - 1)["words"]) | own["words"].eqNullSafe(F.get(x, i + 1)["words"]))),
+            lambda own: own["at"])))
+
     def count(w: Column) -> Column:
         span = F.pow(F.lit(2.0), F.ceil(F.log2(F.size(w).cast("double")))).cast("long")
         return let(span, lambda span: let(
             F.sort_array(F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.xxhash64(
                 F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).bitwiseAND(-span).bitwiseOR(i.cast("long")))),
-            lambda keys: let(F.sort_array(F.transform(F.filter(keys, lambda key, i: (
+            lambda keys: let(repeated(w, F.transform(F.filter(keys, lambda key, i: (
                 (key.bitwiseAND(-span) == F.get(keys, i - 1).bitwiseAND(-span))
                 | (key.bitwiseAND(-span) == F.get(keys, i + 1).bitwiseAND(-span)))),
-                lambda key: key.bitwiseAND(span - 1))),
+                lambda key: key.bitwiseAND(span - 1).cast("int"))),
                 lambda at: F.aggregate(F.transform(at, lambda p, i: F.least(
                     F.lit(3), F.coalesce(F.get(at, i + 1) - p, F.lit(3))).cast("long")), F.lit(0).cast("long"),
                     lambda total, n: total + n))))
@@ -110,15 +115,14 @@ def judge_by_host(spark: SparkSession, docs: DataFrame, max_host_failures: float
     its words have fewer than 3 or more than 10 characters on average. Both kinds of
     failure count for the host.
 
-    Junk is never kept. Other texts are kept if their host's shrunk failure rate is at
-    most ``max_host_failures``, those of fewer than 50 words if it is at most half of
-    that. Documents without a host are judged alone, and short ones fail. Null and empty
+    Neither kind is kept. Other texts are kept if their host's shrunk failure rate is at
+    most ``max_host_failures``. Documents without a host are judged alone. Null and empty
     texts fail. Repeated rows are judged and returned each.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     judged = stored(spark, measure(docs).withColumns({"base_failed": failed, "is_junk": _is_junk()}), "text-measures")
     hosts = host_failure_rates(judged).select("source", "failure_rate")
-    limit = F.when(F.col("base_failed"), max_host_failures / 2).otherwise(max_host_failures)
-    trusted = F.coalesce(F.col("failure_rate") <= limit, ~F.col("base_failed"))
+    trusted = F.coalesce(F.col("failure_rate") <= max_host_failures, F.lit(True))
     return judged.join(hosts, "source", "left").select(
-        "doc_id", *MEASURES, "base_failed", (~F.col("is_junk") & trusted).alias("kept"), "source", "failure_rate")
+        "doc_id", *MEASURES, "base_failed", (~F.col("base_failed") & ~F.col("is_junk") & trusted).alias("kept"), "source",
+        "failure_rate")
