@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 
+from .repeats import repeat_candidates
+from .storage import stored
+
 SCHEMA = ("record_type string, page_id string, target_uri string, refers_to string, payload_digest string, "
           "payload_bytes long, payload binary")
 #: The header field that each filterable column comes from.
@@ -30,9 +34,9 @@ _END = "\r\n"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def base32_sha1(value: Column) -> Column:
-    """The SHA-1 digest in upper-case base 32, as archives write it."""
-    digits = [F.lpad(F.conv(F.substr(F.sha1(value), F.lit(at), F.lit(10)), 16, 32), 8, "0") for at in range(1, 41, 10)]
+def base32(sha1: Column) -> Column:
+    """A hexadecimal SHA-1 digest in upper-case base 32, as archives write it."""
+    digits = [F.lpad(F.conv(F.substr(sha1, F.lit(at), F.lit(10)), 16, 32), 8, "0") for at in range(1, 41, 10)]
     return F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
@@ -46,13 +50,19 @@ def write_warc(pages: DataFrame, path: str) -> None:
     """Archive ``pages`` (``page_id``, ``url``, ``html``) as WARC files in the new folder ``path``.
 
     Null content is archived as empty. The first of equal contents is found on digests
-    alone, and the pages meet that small table in an equi-join.
+    alone; only pages whose content may repeat are joined with it, and all others are
+    archived where they are read. Of equal contents the smallest id is archived, as often
+    as rows repeat it; pages without an id are archived only where no page with one has
+    their content. An empty table gives an archive without records.
     """
-    digest = base32_sha1(F.coalesce("html", F.lit("")).cast("binary"))
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    first = (pages.select("page_id", digest.alias("digest")).groupBy("digest")
-             .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"))
-    rows = rows.withColumn("digest", base32_sha1(F.col("html").cast("binary"))).join(first, "digest", "left")
+    rows = rows.withColumn("sha1", F.sha1(F.col("html").cast("binary")))
+    first = stored(pages.sparkSession, rows.groupBy("sha1").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+                   .where("n > 1").select("sha1", "first"), "repeated-pages")
+    marked, may_repeat = repeat_candidates(rows, F.col("sha1"), first, F.col("sha1"))
+    columns = ["page_id", "url", "html", "sha1"]
+    rows = marked.where(~may_repeat).select(*columns, F.lit(None).cast(pages.schema["page_id"].dataType).alias("first")).union(
+        marked.where(may_repeat).select(*columns).join(first, "sha1", "left").select(*columns, "first"))
     repeat = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_END}Content-Type: text/html; charset=utf-8{_END}Content-Length: "),
                     F.octet_length("html").cast("string"), F.lit(_END * 2))
@@ -64,7 +74,7 @@ def write_warc(pages: DataFrame, path: str) -> None:
                                           "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _field("WARC-Target-URI", F.col("url")), _field("X-Page-ID", F.col("page_id")),
         _field("WARC-Profile", F.when(repeat, _REVISIT)), _field("X-Refers-To-Page-ID", F.when(repeat, F.col("first"))),
-        _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
+        _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32(F.col("sha1")))),
         F.lit(f"Content-Type: application/http;msgtype=response{_END}Content-Length: "),
         (F.length(http) + F.octet_length(payload)).cast("string"), F.lit(_END * 2), http, payload)
     rows.select(record.alias("value")).write.option("lineSep", _END * 2).text(path)
@@ -160,6 +170,7 @@ class WarcReader(DataSourceReader):
 
 class WarcDataSource(DataSource):
     """``spark.read.format("warc").load(folder)``: one row per record, see ``SCHEMA``.
+    The folder is given with its scheme, such as ``file:///archives``.
 
     Equality and ``IN`` filters on the header columns are applied while reading. With
     option ``payload`` set to ``false`` no content is read at all.
@@ -173,13 +184,16 @@ class WarcDataSource(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> WarcReader:
-        path = self.options["path"]
-        return WarcReader(path if "://" in path or path.startswith("file:") else f"file://{path}",
-                          self.options.get("payload", "true").lower() != "false")
+        return WarcReader(self.options["path"], self.options.get("payload", "true").lower() != "false")
 
 
 def read_warc(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
-    """The records of the WARC files in ``path``, with filter pushdown switched on."""
+    """The records of the WARC files in ``path``, with filter pushdown switched on.
+
+    A path without a scheme is one of Spark's default file system, as it is for writers.
+    """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
+    if "://" not in path:
+        path = os.path.dirname(spark.read.text(path).inputFiles()[0])
     return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
