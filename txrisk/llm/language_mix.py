@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from .words import hash_words, slices
 
 BUCKETS = 1 << 16
+SLICE_BYTES = 1 << 19  # of text at once: each byte takes some 60 bytes while it is judged
 GRAM_BYTES = 4
 EM_STEPS = 8
 REFINE_STEPS = 3
@@ -59,7 +60,7 @@ def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SLICE_BYTES):
                 buckets, first, text_words = _grams(part.column("text"))
                 ends = first[text_words]
                 languages, own = np.unique(part.column("lang").to_numpy(zero_copy_only=False), return_inverse=True)
@@ -154,7 +155,8 @@ def language_mix(spark: SparkSession, training: DataFrame, text: Column) -> Colu
 
     @F.arrow_udf("lang_pred string, score double, n_langs int")
     def identify(texts: pa.Array) -> pa.Array:
-        parts = [predict(part.column(0)) for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]))]
+        parts = [predict(part.column(0)) for part in slices(
+            pa.RecordBatch.from_arrays([texts], ["text"]), limit=SLICE_BYTES)]
         lang, score, n_langs = (np.concatenate(x) for x in zip(*parts)) if parts else ([], [], [])
         return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64()),
                                            pa.array(n_langs, pa.int32())], ["lang_pred", "score", "n_langs"])

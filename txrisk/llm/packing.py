@@ -25,7 +25,8 @@ from .storage import stored
 
 CAPACITY = 2048
 END_OF_TEXT = b"\0\0\0\0"
-CACHE_ENTRIES = 600_000
+CACHE_BYTES = 64 << 20
+ENTRY_BYTES = 160  # what Python holds for a cached word beside its text and ids
 RANK_BLOCK = 1 << 16
 
 
@@ -35,7 +36,8 @@ class WordIds(dict):
     The vocabulary drops white space and never merges across it, so a text's ids are
     those of its words in order. Words of ASCII and western European letters are cut
     here into the runs that the vocabulary merges within, which recur far more often
-    than whole words; all others go through the whole tokenizer.
+    than whole words; all others go through the whole tokenizer. At most about
+    ``CACHE_BYTES`` are held, and ``forget`` releases them.
     """
 
     _PLAIN = re.compile(r"(?!.*<\|)[!-~À-ÖØ-öø-ÿ]+")
@@ -50,13 +52,24 @@ class WordIds(dict):
         self.tokenizer.no_padding()
         self.merge = self.tokenizer.model.tokenize
         self.runs: dict[str, bytes] = {}
+        self.held = 0
+
+    def forget(self) -> None:
+        self.clear()
+        self.runs.clear()
+        self.held = 0
+
+    def _hold(self, text: str | bytes, ids: bytes) -> None:
+        if self.held > CACHE_BYTES:
+            self.forget()
+        self.held += len(text) + len(ids) + ENTRY_BYTES
 
     def _run_ids(self, run: str) -> bytes:
         ids = self.runs.get(run)
         if ids is None:
-            if len(self.runs) >= CACHE_ENTRIES:
-                self.runs.clear()
-            ids = self.runs[run] = np.array([t.id for t in self.merge(as_symbols(run))], "<u4").tobytes()
+            ids = np.array([t.id for t in self.merge(as_symbols(run))], "<u4").tobytes()
+            self._hold(run, ids)
+            self.runs[run] = ids
         return ids
 
     def __missing__(self, word: bytes) -> bytes:
@@ -65,15 +78,14 @@ class WordIds(dict):
             ids = b"".join(map(self._run_ids, self._RUNS.findall(text.lower())))
         else:
             ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
+        self._hold(word, ids)
         self[word] = ids
         return ids
 
 
 @lru_cache(maxsize=1)
 def word_ids(tokenizer_json: str) -> WordIds:
-    """The ids of a vocabulary's words, kept for all tasks of a Python worker."""
+    """The vocabulary, kept for all tasks of a Python worker; each task forgets its words."""
     return WordIds(tokenizer_json)
 
 
@@ -89,21 +101,24 @@ def cut_into_pieces(spark: SparkSession, docs: DataFrame, tokenizer_path: str |
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, step = word_ids(vocabulary.value), 4 * capacity
-        for batch in batches:
-            row, at, size, check = [], [], [], []
-            for i, text in enumerate(batch.column("text")):
-                ids = b"".join(map(known.__getitem__, (text.as_py() or b"").split())) + END_OF_TEXT
-                for start in range(0, len(ids), step):
-                    part = ids[start:start + step]
-                    row.append(i)
-                    at.append(start // 4)
-                    size.append(len(part) // 4)
-                    check.append(crc32(part))
-            start = np.array(at, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array((start // capacity).astype(np.int32)),
-                 pa.array(start), pa.array(size, pa.int64()), pa.array(check, pa.int64())],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+        try:
+            for batch in batches:
+                row, at, size, check = [], [], [], []
+                for i, text in enumerate(batch.column("text")):
+                    ids = b"".join(map(known.__getitem__, (text.as_py() or b"").split())) + END_OF_TEXT
+                    for start in range(0, len(ids), step):
+                        part = ids[start:start + step]
+                        row.append(i)
+                        at.append(start // 4)
+                        size.append(len(part) // 4)
+                        check.append(crc32(part))
+                start = np.array(at, np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array((start // capacity).astype(np.int32)),
+                     pa.array(start), pa.array(size, pa.int64()), pa.array(check, pa.int64())],
+                    ["doc_id", "piece", "start", "length", "ids_crc32"])
+        finally:
+            known.forget()
 
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(
         pieces, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
