@@ -129,3 +129,13 @@ def convert_dtype(df: DataFrame, columns, dtype: str = "bigint", errors: str = "
     if dropna:
         out = out.dropna(subset=list(columns))
     return _replace(out, {c: F.col(c).cast(dtype) for c in columns})
+
+
+def clean_payments(payments: DataFrame, key: str = "payment_id") -> DataFrame:
+    """Payments with NaN as null, each once: of rows equal in all columns but ``key`` the smallest ``key`` stays.
+
+    Nulls are equal to each other, and -0.0 to 0.0. Nothing is imputed.
+    """
+    doubles = [f.name for f in payments.schema.fields if isinstance(f.dataType, T.DoubleType)]
+    rows = _replace(payments, {c: nan_to_null(c) for c in doubles})
+    return keep_first_per_key(rows, [c for c in rows.columns if c != key], key)

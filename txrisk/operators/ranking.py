@@ -103,13 +103,13 @@ def exact_quantiles(df: DataFrame, group_cols, value_col: str, quantiles, bucket
     position is found by repeated passes: count the values of its value range in
     ``buckets`` equal-width buckets (a filter and a hash aggregate), keep the bucket
     holding the position, and stop when the range holds one distinct value. Infinite
-    values count like any others. No group is gathered in one task; the driver only sees
-    bucket counts.
+    values count like any others; NaN counts as null. No group is gathered in one task; the
+    driver only sees bucket counts.
     Returns ``(group..., quantile, value)`` for groups with a non-null value.
     """
     g = list(group_cols)
     spark = df.sparkSession
-    vals = df.where(F.col(value_col).isNotNull()).select(*g, F.col(value_col).cast("double").alias("_v")).persist()
+    vals = df.select(*g, F.col(value_col).cast("double").alias("_v")).where("_v is not null and not isnan(_v)").persist()
     stats = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_a"), F.max("_v").alias("_b")).collect()
     targets = {}  # (group key, position) -> [low, high, rows below low, resolved value]
     wanted = []

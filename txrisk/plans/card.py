@@ -23,8 +23,7 @@ NEIGHBOURS = 1
 
 def _prepared(spark: SparkSession, data_dir: str, folder: str, neighbours: int = NEIGHBOURS) -> dict:
     raw = read_table(spark, data_dir, "card_payments")
-    rows = cleaning.keep_first_per_key(raw, [*NUMERIC, "class"], "payment_id")
-    rows = write_and_read(spark, rows, f"{folder}/payments")
+    rows = write_and_read(spark, cleaning.clean_payments(raw), f"{folder}/payments")
     split = write_and_read(spark, pp.stratified_split(rows, 0.2, 42, key="payment_id"), f"{folder}/split")
     train_rows = split.where(F.col("split") == "train")
     enc = pp.fit_encoder(train_rows, NUMERIC, [])

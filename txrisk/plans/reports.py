@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, features, geo, profiling
+from ..operators import cleaning, features, geo, history, profiling
 from ..sources.schemas import FEED_TEXT_FIELDS
 from ..sources.tables import read_table
 from .common import (clean_ranges, cleaned_purchases, enriched_purchases, geolocated_purchases, materialize,
@@ -225,8 +225,18 @@ def fraud_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.fraud_by_weekday(rows.withColumn("day_of_week", F.weekday("purchase_time")))
 
 
+def amount_and_country_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a user had spent, and how much fraud a country had seen, when each purchase was made."""
+    return history.amount_and_country_risk(materialize(spark, geolocated_purchases(spark, data_dir)))
+
+
 # --- card payments --------------------------------------------------------------------
 
+def card_clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card payments with NaN as null; of payments equal in all but the id, the smallest id stays."""
+    return cleaning.clean_payments(read_table(spark, data_dir, "card_payments"))
+
+
 def card_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.class_distribution(read_table(spark, data_dir, "card_payments"))
 
@@ -262,12 +272,12 @@ def scan_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def _sink(spark: SparkSession, data_dir: str, fmt: str, out_dir: str | None) -> DataFrame:
-    from ..sources import tables
+    from ..sources import schemas, tables
 
     folder = out_folder(spark, out_dir, f"purchases_{fmt}")
     rows = read_table(spark, data_dir, "purchases")
     path = tables.save(rows, f"{folder}/purchases.{fmt}", fmt)
-    written = spark.read.format(fmt).options(**({"header": True} if fmt == "csv" else {})).load(path)
+    written = tables.load(spark, path, schemas.PURCHASES, fmt)
     return written.agg(F.count(F.lit(1)).alias("rows_written")).select(F.lit(fmt).alias("format"), "rows_written")
 
 

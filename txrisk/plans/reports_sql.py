@@ -333,3 +333,24 @@ DEVICE_ID_COUNT = f"WITH {FEATURES_CTE} SELECT purchase_id, device_id_count FROM
 IP_ADDRESS_COUNT = f"WITH {FEATURES_CTE} SELECT purchase_id, ip_address_count FROM feat"
 USER_TOTAL_TRANSACTIONS = f"WITH {FEATURES_CTE} SELECT purchase_id, user_total_transactions FROM feat"
 COUNTRY_FRAUD_STATS = f"WITH {COUNTRY_STATS_CTE} SELECT * FROM stats"
+
+# Frames that end one microsecond before a purchase hold the strictly earlier ones.
+_EARLIER = "ORDER BY epoch_us(purchase_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+AMOUNT_AND_COUNTRY_RISK = f"""WITH {GEO_CTE},
+known AS (
+  SELECT purchase_id, purchase_value,
+    sum(purchase_value) OVER (PARTITION BY user_id ORDER BY epoch_us(purchase_time)
+                              RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW) AS amount,
+    avg(purchase_value) OVER (PARTITION BY user_id {_EARLIER}) AS mean,
+    count(*) OVER (PARTITION BY country {_EARLIER}) AS n,
+    count(*) FILTER (WHERE class = 1) OVER (PARTITION BY country {_EARLIER}) AS frauds
+  FROM geo WHERE purchase_time IS NOT NULL
+)
+SELECT g.purchase_id, amount AS user_amount_24h, mean AS user_amount_mean, k.purchase_value / nullif(mean, 0) AS amount_ratio,
+       n AS country_transactions, frauds / nullif(n, 0) AS country_fraud_rate
+FROM geo g LEFT JOIN known k ON g.purchase_id = k.purchase_id"""
+
+_PARTS = ["elapsed_s", *[f"v{i}" for i in range(1, 29)], "amount"]
+_PAYMENT = ", ".join(f"CASE WHEN NOT isnan({c}) THEN {c} END AS {c}" for c in _PARTS)
+CARD_CLEAN_PAYMENTS = f"""WITH p AS (SELECT payment_id, {_PAYMENT}, class FROM card_payments)
+SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY {', '.join(_PARTS)}, class ORDER BY payment_id) = 1"""
