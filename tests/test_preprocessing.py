@@ -32,10 +32,21 @@ def test_one_hot_with_rare_bucket(spark):
     enc = pp.fit_encoder(df, ["x"], ["c"])
     assert enc.column_names() == ["x", "c_a", "c_infrequent"]
     probe = spark.createDataFrame([("a", 0.0), ("b", 0.0), ("z", 0.0)], "c string, x double")
-    got = [r["f"][1:] for r in probe.select(enc.vector().alias("f")).collect()]
+    got = [r["features"][1:] for r in enc.encode(probe).orderBy("c").collect()]
     assert got == [[1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]
 
 
+def test_many_rare_values_share_one_column_also_after_reloading(spark, tmp_path):
+    rows = [("common", 1.0)] * 10 + [(f"agent {i}", 1.0) for i in range(5000)] + [(None, 1.0)]
+    df = spark.createDataFrame(rows, "c string, x double")
+    enc = pp.fit_encoder(df, ["x"], ["c"])
+    assert enc.column_names() == ["x", "c_common", "c_infrequent"] and len(enc.to_json()) < 1000
+    enc.save(spark, str(tmp_path / "enc"))
+    for encoder in (enc, pp.Encoder.load(spark, str(tmp_path / "enc"))):
+        counts = encoder.encode(df).groupBy("features").count().collect()
+        assert {tuple(r["features"]): r["count"] for r in counts} == {(1.0, 1.0, 0.0): 11, (1.0, 0.0, 1.0): 5000}
+
+
 def test_encoder_round_trip(spark, tmp_path):
     df = spark.createDataFrame([("a", 1.0)] * 12, "c string, x double")
     enc = pp.fit_encoder(df, ["x"], ["c"])

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
 from ..sources.tables import require_columns
 from .ranking import ROWS_PER_BUCKET, exact_quantiles, positions, with_quantile_bucket
+from .sizing import DEFAULT_BROADCAST_ROWS
 
 NUMERIC_FEATURES = [
     "purchase_value", "age", "time_since_signup", "hour_of_day", "day_of_week", "tx_count_user_id_1h",
@@ -116,10 +118,10 @@ def fit_modes(df: DataFrame, categorical=CATEGORICAL_FEATURES) -> DataFrame:
 
 
 def fit_vocabulary(df: DataFrame, modes: dict, categorical=CATEGORICAL_FEATURES, min_frequency: int = 10) -> DataFrame:
-    """One-hot columns per feature after mode filling: frequent values in code-point order, then one
-    ``<feature>_infrequent`` column (value null) standing for all values seen under ``min_frequency`` times.
+    """``feature``, ``value``, ``count`` and ``frequent`` of every value after mode filling.
 
-    Also returns, in ``rare_values``, the values the infrequent column stands for.
+    Frequent values, seen at least ``min_frequency`` times, get a one-hot column each. One
+    column ``<feature>_infrequent`` stands for all others.
     """
     filled = df.select(*[F.coalesce(F.col(c).cast("string"), F.lit(modes.get(c))).alias(c) for c in categorical])
     counts = _long(filled, categorical, "string").where(F.col("value").isNotNull()).groupBy("feature", "value").agg(
@@ -129,7 +131,11 @@ def fit_vocabulary(df: DataFrame, modes: dict, categorical=CATEGORICAL_FEATURES,
 
 @dataclass
 class Encoder:
-    """Fitted preprocessing: medians and divisors for numerics, modes and vocabularies for categories."""
+    """Fitted preprocessing: medians and divisors for numerics, modes and vocabularies for categories.
+
+    Values with a column of their own are part of the encoder. The rare ones, however many,
+    stay in a stored table that rows are joined with.
+    """
 
     numeric: list
     categorical: list
@@ -137,7 +143,8 @@ class Encoder:
     scales: dict
     modes: dict
     vocab: dict                                       # feature -> frequent values in column order
-    rare: dict = field(default_factory=dict)          # feature -> values under the frequency floor
+    rare: dict = field(default_factory=dict)          # feature -> number of values under the frequency floor
+    vocabulary: str | None = None                     # folder of all values, see ``fit_vocabulary``; none if no value is rare
 
     def column_names(self) -> list:
         names = [c for c in self.numeric if c in self.medians]
@@ -147,20 +154,28 @@ class Encoder:
                 names.append(f"{c}_infrequent")
         return names
 
-    def vector(self):
-        """The feature array expression: scaled numerics, then one-hot categories."""
+    def encode(self, df: DataFrame) -> DataFrame:
+        """``df`` with the array ``features``: scaled numerics, then one-hot categories.
+
+        Values never seen in fitting set no column. Rare values are broadcast if their
+        number, known from fitting, allows it.
+        """
+        columns = [c for c in df.columns if c != "features"]
         parts = [F.coalesce(F.col(c).cast("double"), F.lit(float(self.medians[c]))) / F.lit(float(self.scales[c]))
                  for c in self.numeric if c in self.medians]
         for c in self.categorical:
             v = F.coalesce(F.col(c).cast("string"), F.lit(self.modes.get(c)))
             parts += [F.when(v == F.lit(val), 1.0).otherwise(0.0) for val in self.vocab.get(c, [])]
             if self.rare.get(c):
-                parts.append(F.when(v.isin(*self.rare[c]), 1.0).otherwise(0.0))
-        return F.array(*parts)
+                seen = df.sparkSession.read.parquet(self.vocabulary).where(~F.col("frequent") & (F.col("feature") == c)).select(
+                    F.col("value").alias(f"_rare_{c}"))
+                df = df.join(F.broadcast(seen) if self.rare[c] <= DEFAULT_BROADCAST_ROWS else seen, v == F.col(f"_rare_{c}"), "left")
+                parts.append(F.when(F.col(f"_rare_{c}").isNotNull(), 1.0).otherwise(0.0))
+        return df.select(*columns, F.array(*parts).alias("features"))
 
     def transform(self, df: DataFrame, key: str = "purchase_id", target: str = TARGET, extra=()) -> DataFrame:
         """``key, features, target`` (and ``extra`` columns) with the encoded feature array."""
-        return df.select(key, self.vector().alias("features"), target, *extra)
+        return self.encode(df).select(key, "features", target, *extra)
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))
@@ -170,29 +185,37 @@ class Encoder:
         return cls(**json.loads(text))
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write the encoder to the folder ``path``, and its vocabulary beside it."""
+        if self.vocabulary:
+            spark.read.parquet(self.vocabulary).write.mode("overwrite").parquet(f"{path}_vocabulary")
         spark.createDataFrame([(self.to_json(),)], "encoder string").coalesce(1).write.mode("overwrite").json(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Encoder":
-        return cls.from_json(spark.read.json(path).first()["encoder"])
+        stored = cls.from_json(spark.read.json(path).first()["encoder"])
+        return replace(stored, vocabulary=f"{path}_vocabulary") if stored.vocabulary else stored
 
 
 def fit_encoder(df: DataFrame, numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES,
                 min_frequency: int = 10) -> Encoder:
     """Fit medians, divisors, modes and vocabularies on the training rows.
 
-    Only the fitted parameters (one small row per feature or category value) reach
-    the driver.
+    Only the parameters of the encoded columns reach the driver; rare category values stay
+    in a table under the shared folder.
     """
     numeric, categorical = list(numeric), list(categorical)
     med = {r["feature"]: r["median"] for r in fit_medians(df, numeric).collect()}
     scales = {r["feature"]: r["scale"] for r in fit_scales(df, med, numeric).collect()}
     modes = {r["feature"]: r["mode"] for r in fit_modes(df, categorical).collect()} if categorical else {}
-    voc = fit_vocabulary(df, modes, categorical, min_frequency).collect() if categorical else []
-    vocab = {c: sorted(r["value"] for r in voc if r["feature"] == c and r["frequent"]) for c in categorical}
-    rare = {c: sorted(r["value"] for r in voc if r["feature"] == c and not r["frequent"]) for c in categorical}
-    vocab = {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in vocab.items()}
-    return Encoder(numeric, categorical, med, scales, modes, vocab, rare)
+    if not categorical:
+        return Encoder(numeric, categorical, med, scales, modes, {})
+    path = new_work_dir(df.sparkSession, "vocabulary")
+    fit_vocabulary(df, modes, categorical, min_frequency).write.parquet(path)
+    values = df.sparkSession.read.parquet(path)
+    frequent = values.where("frequent").select("feature", "value").collect()
+    vocab = {c: sorted((r["value"] for r in frequent if r["feature"] == c), key=lambda s: s.encode("utf-8")) for c in categorical}
+    rare = {r["feature"]: r["count"] for r in values.where("not frequent").groupBy("feature").count().collect()}
+    return Encoder(numeric, categorical, med, scales, modes, vocab, rare, path if rare else None)
 
 
 def vocabulary_table(spark: SparkSession, df: DataFrame, enc: Encoder, min_frequency: int = 10) -> DataFrame:
