@@ -12,6 +12,7 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from threading import Timer
 from zlib import crc32
 
 import numpy as np
@@ -25,7 +26,8 @@ from .storage import stored
 
 CAPACITY = 2048
 END_OF_TEXT = b"\0\0\0\0"
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 96 << 20
+IDLE_SECONDS = 3  # after a task, until its worker lets go of the cached words
 ENTRY_BYTES = 160  # what Python holds for a cached word beside its text and ids
 RANK_BLOCK = 1 << 16
 
@@ -37,7 +39,8 @@ class WordIds(dict):
     those of its words in order. Words of ASCII and western European letters are cut
     here into the runs that the vocabulary merges within, which recur far more often
     than whole words; all others go through the whole tokenizer. At most about
-    ``CACHE_BYTES`` are held, and ``forget`` releases them.
+    ``CACHE_BYTES`` are held. The tasks of a stage follow each other closely and share them;
+    once a worker has no further task, they are released.
     """
 
     _PLAIN = re.compile(r"(?!.*<\|)[!-~À-ÖØ-öø-ÿ]+")
@@ -53,6 +56,18 @@ class WordIds(dict):
         self.merge = self.tokenizer.model.tokenize
         self.runs: dict[str, bytes] = {}
         self.held = 0
+        self.release = None
+
+    def keep(self) -> None:
+        """A task begins: hold on to the words."""
+        if self.release:
+            self.release.cancel()
+
+    def release_soon(self) -> None:
+        """A task ends: forget the words unless another one begins."""
+        self.release = Timer(IDLE_SECONDS, self.forget)
+        self.release.daemon = True
+        self.release.start()
 
     def forget(self) -> None:
         self.clear()
@@ -85,7 +100,7 @@ class WordIds(dict):
 
 @lru_cache(maxsize=1)
 def word_ids(tokenizer_json: str) -> WordIds:
-    """The vocabulary, kept for all tasks of a Python worker; each task forgets its words."""
+    """The vocabulary, kept for all tasks of a Python worker."""
     return WordIds(tokenizer_json)
 
 
@@ -101,6 +116,7 @@ def cut_into_pieces(spark: SparkSession, docs: DataFrame, tokenizer_path: str |
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, step = word_ids(vocabulary.value), 4 * capacity
+        known.keep()
         try:
             for batch in batches:
                 row, at, size, check = [], [], [], []
@@ -118,7 +134,7 @@ def cut_into_pieces(spark: SparkSession, docs: DataFrame, tokenizer_path: str |
                      pa.array(start), pa.array(size, pa.int64()), pa.array(check, pa.int64())],
                     ["doc_id", "piece", "start", "length", "ids_crc32"])
         finally:
-            known.forget()
+            known.release_soon()
 
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(
         pieces, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
