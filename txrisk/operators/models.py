@@ -8,6 +8,7 @@ set of distributed Spark jobs; only model parameters and metric rows reach the d
 from __future__ import annotations
 
 import itertools
+import math
 import random
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -136,16 +137,12 @@ ROWS_PER_PARTITION = 100_000
 
 
 def sized_for_concurrent_fits(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """``df`` in about one partition per ``rows_per_partition`` rows (at most the cluster's parallelism).
+    """``df`` in one partition per ``rows_per_partition`` rows.
 
     Several fits run at once over the same input; small inputs in few partitions let
     each fit's passes run as few tasks while the fits themselves use the cores.
     """
-    import math
-
-    n = df.count()
-    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n / rows_per_partition)))
-    return df.repartition(parts)
+    return df.repartition(max(1, math.ceil(df.count() / rows_per_partition)))
 
 
 def cross_validate(rows: DataFrame, folds: DataFrame, name: str, candidates: list, to_params=forest_params,

@@ -20,6 +20,8 @@ FORMATS = ("parquet", "csv", "json")
 _TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 _CSV = _TIMES | {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
                  "multiLine": True}
+# Quoted line breaks keep a CSV file from being split, so one task reads each file: files stay small.
+CSV_ROWS_PER_FILE = 1_000_000
 _SUFFIXES = {".parquet": "parquet", ".pq": "parquet", ".csv": "csv", ".json": "json", ".jsonl": "json"}
 
 
@@ -62,10 +64,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return load(spark, f"{data_dir.rstrip('/')}/{name}.parquet", schemas.BY_NAME[name], "parquet")
 
 
-def save(df: DataFrame, path: str, fmt: str | None = None) -> str:
+def save(df: DataFrame, path: str, fmt: str | None = None, csv_rows_per_file: int = CSV_ROWS_PER_FILE) -> str:
     """Write ``df`` to the folder ``path``, replacing what is there; returns the path.
 
-    CSV gets a header line; JSON is JSON Lines (one record per line) so that it splits
+    CSV gets a header line per file and at most ``csv_rows_per_file`` rows in each; JSON is JSON Lines (one record per line) so that it splits
     on read; no index column is added. Parent folders are created by the writer.
     """
     fmt = resolve_format(path, fmt)
@@ -73,7 +75,7 @@ def save(df: DataFrame, path: str, fmt: str | None = None) -> str:
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
-        writer.options(**_CSV).csv(path)
+        writer.options(**_CSV).option("maxRecordsPerFile", csv_rows_per_file).csv(path)
     else:
         writer.options(**_TIMES).json(path)
     return path
