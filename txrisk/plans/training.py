@@ -8,6 +8,7 @@ from stored files, and every fit reads a stable input.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,29 +170,31 @@ def train_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _fit_and_score(spark, "logistic_regression", p["train"], p["test"], folder)
 
 
-def _train_resampled(spark, data_dir, out_dir, name, job):
+def _train_resampled(spark, data_dir, out_dir, name, job, params):
+    """``params`` override the model's settings."""
     folder = out_folder(spark, out_dir, job)
     p = _prepared(spark, data_dir, folder, fit_on_all=True)
-    return _fit_and_score(spark, name, p["resampled"], p["test"], folder)
+    return _fit_and_score(spark, name, p["resampled"], p["test"], folder, **params)
 
 
-def train_random_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _train_resampled(spark, data_dir, out_dir, "random_forest", "train_random_forest")
+def train_random_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None, **params) -> DataFrame:
+    return _train_resampled(spark, data_dir, out_dir, "random_forest", "train_random_forest", params)
 
 
-def train_boosted_trees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _train_resampled(spark, data_dir, out_dir, "xgboost", "train_boosted_trees")
+def train_boosted_trees(spark: SparkSession, data_dir: str, out_dir: str | None = None, **params) -> DataFrame:
+    return _train_resampled(spark, data_dir, out_dir, "xgboost", "train_boosted_trees", params)
 
 
-def train_boosted_balanced(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _train_resampled(spark, data_dir, out_dir, "lightgbm", "train_boosted_balanced")
+def train_boosted_balanced(spark: SparkSession, data_dir: str, out_dir: str | None = None, **params) -> DataFrame:
+    return _train_resampled(spark, data_dir, out_dir, "lightgbm", "train_boosted_balanced", params)
 
 
 def out_of_fold(name: str, rows: DataFrame, folds: DataFrame, key: str = "purchase_id", parallelism: int = 5,
-                **params) -> DataFrame:
+                prepare: Callable[[DataFrame, int], DataFrame] | None = None, **params) -> DataFrame:
     """Each row scored by the model fitted on the other folds; ``fold``, ``y_true``, ``y_proba``.
 
-    The fold fits run as concurrent Spark jobs over one cached input.
+    The fold fits run as concurrent Spark jobs over one cached input. ``prepare`` turns the
+    other folds' rows (given with the number of the fold set aside) into training rows.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -199,7 +202,8 @@ def out_of_fold(name: str, rows: DataFrame, folds: DataFrame, key: str = "purcha
     fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
 
     def run(f):
-        model = models.fit(name, data.where(F.col("fold") != f), **params)
+        others = data.where(F.col("fold") != f)
+        model = models.fit(name, prepare(others, f) if prepare else others, **params)
         return models.score(model, data.where(F.col("fold") == f), (key, "fold"))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -274,17 +278,17 @@ def _logistic_params(candidate: dict) -> dict:
     return {"C": float(candidate["C"])}
 
 
-def tune_many(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+GRIDS = {"random_forest": {"n_estimators": [200, 400], "max_depth": [8, 12], "min_samples_leaf": [30]},
+         "logistic_regression": {"C": [0.1, 1.0]}}
+
+
+def tune_many(spark: SparkSession, data_dir: str, out_dir: str | None = None, grids: dict | None = None) -> DataFrame:
     """Tune the forest and the logistic regression, each with its own grid; results with a model column."""
     folder = out_folder(spark, out_dir, "tune_many")
     rows = _tuning_rows(spark, data_dir, folder)
-    configs = {
-        "random_forest": ({"n_estimators": [200, 400], "max_depth": [8, 12], "min_samples_leaf": [30]},
-                          models.forest_params),
-        "logistic_regression": ({"C": [0.1, 1.0]}, _logistic_params),
-    }
     out = None
-    for name, (grid, conv) in configs.items():
+    for name, grid in (grids or GRIDS).items():
+        conv = _logistic_params if name == "logistic_regression" else models.forest_params
         table, _, _ = tune(spark, rows, name, grid, "grid", folder=f"{folder}/{name}", to_params=conv)
         table = table.select(F.lit(name).alias("model"), "*")
         out = table if out is None else out.unionByName(table)
