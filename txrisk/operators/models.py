@@ -133,6 +133,12 @@ def f1_at_half(scored: DataFrame) -> float:
     return 2 * r["tp"] / denom if denom else 0.0
 
 
+def over_all_cores(df: DataFrame) -> DataFrame:
+    """``df`` in at least one partition per core, for a fit that runs alone and takes long per row, as forests do."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+
+
 ROWS_PER_PARTITION = 100_000
 
 

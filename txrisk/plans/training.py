@@ -157,7 +157,7 @@ def prepare_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def _fit_and_score(spark: SparkSession, name: str, train: DataFrame, test: DataFrame, folder: str,
                    **params) -> DataFrame:
     """Fit, save, reload, and score the test rows with the reloaded model."""
-    model = models.fit(name, train, **params)
+    model = models.fit(name, models.over_all_cores(train) if name == "random_forest" else train, **params)
     path = f"{folder}/model_{name}"
     model.write().overwrite().save(path)
     reloaded = type(model).load(path)
@@ -299,7 +299,7 @@ def feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The forest's ten most important encoded features (impurity decrease, normalised to sum 1)."""
     folder = out_folder(spark, out_dir, "feature_importance")
     p = _prepared(spark, data_dir, folder, fit_on_all=True)
-    model = models.fit("random_forest", p["resampled"])
+    model = models.fit("random_forest", models.over_all_cores(p["resampled"]))
     names = [r["sanitized_name"] for r in pp.sanitize_names(spark, p["encoder"].column_names()).orderBy("column_index").collect()]
     return models.importance_table(spark, model, names, top_n)
 
