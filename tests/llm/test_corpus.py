@@ -191,6 +191,63 @@ def test_leaks_are_found_in_any_order(spark):
     assert decontaminate.find_leaks(spark, docs, benchmark.limit(0)).count() == 0
 
 
+def _tiled_words(item, text):
+    """Words of ``item`` that greedy string tiling covers, by trying all places for each tile."""
+    free_item, free_text, covered = set(range(len(item))), set(range(len(text))), 0
+    while True:
+        best = (0, 0, 0)
+        for a in range(len(item)):
+            for b in range(len(text)):
+                n = 0
+                while a + n in free_item and b + n in free_text and item[a + n] == text[b + n]:
+                    n += 1
+                best = max(best, (n, -a, -b))
+        n, a, b = best
+        if n < decontaminate.TILE_WORDS:
+            return covered
+        free_item -= set(range(-a, n - a))
+        free_text -= set(range(-b, n - b))
+        covered += n
+
+
+def test_leaks_match_brute_force(spark):
+    pick = random.Random(8)
+    opening = _prose(60, 8)
+    items = [f"{opening} {_prose(300 + i, pick.randint(4, 40))}" for i in range(25)] + [opening, _prose(61, 5), "", None]
+    texts = [None, "", opening, f"{opening} {_prose(62, 30)}"]
+    for i in range(50):
+        words = items[pick.randrange(25)].split()
+        cut = sorted(pick.sample(range(len(words)), 2))
+        parts = [words[:cut[0]], words[cut[0]:cut[1]], words[cut[1]:], _prose(400 + i, 12).split()]
+        pick.shuffle(parts)
+        texts.append(" ".join(sum(parts[:pick.randint(2, 4)], [])))
+    want = []
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            own = (item or "").lower().split()
+            if own and (n := _tiled_words(own, (text or "").lower().split())) and 2 * n >= len(own):
+                want.append((d, str(i), n))
+    benchmark = spark.createDataFrame([(str(i), t) for i, t in enumerate(items)] + [("0", items[0])], "item_id string, text string")
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert len(want) > 40
+    assert _rows(decontaminate.find_leaks(spark, docs, benchmark), "doc_id", "item_id", "matched_words") == sorted(want, key=repr)
+
+
+def test_rows_without_leaks_stay_as_they_are(spark):
+    item = _prose(63, 30)
+    rows = [(1, item, "a"), (1, item, "a"), (1, "other words", "b"), (None, f"x {item}", "c"), (None, None, None), (2, "", "d"), (2, "", "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, doc string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert _rows(decontaminate.without_leaks(spark, docs, benchmark), "*") == sorted(rows[2:3] + rows[4:], key=repr)
+    assert len(_rows(decontaminate.find_leaks(spark, docs, benchmark), "doc_id")) == 3
+    assert decontaminate.without_leaks(spark, docs.limit(0), benchmark).count() == 0
+
+
+def test_items_with_a_common_opening_bring_no_pairs_about():
+    spread = np.array([9000] * 4 + [1] * 32)
+    assert decontaminate.telling_places(spread, 40, 0.5).min() >= 4
+
+
 def test_token_counts_equal_the_library(spark, docs):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

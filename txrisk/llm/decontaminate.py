@@ -2,50 +2,29 @@
 
 Greedy string tiling covers a benchmark item with the longest word runs it shares with a
 document, in any order, so an item counts as leaked even when its parts were reordered
-or interrupted.
+or interrupted. Runs of five words are the seeds: documents and items are joined on their
+hashes, first on the telling ones, without which no document can cover enough of an item.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
+from .storage import stored
 from .words import hash_words, slices
 
 TILE_WORDS = 5
 MIN_COVERAGE = 0.5
-BLOCK_BYTES = 32 << 20
-_FILTER_BITS = 22
-_MATCHES = "array<struct<item_id:bigint,n_tiles:int,matched_words:int,item_words:int,coverage:double>>"
-
-
-class ItemBlock:
-    """Benchmark items, and where each run of ``TILE_WORDS`` words occurs in them."""
-
-    def __init__(self, item_ids: list[int], texts: list[str]):
-        words = hash_words(pa.array(texts, pa.string()), lower=True)
-        runs, first = words.runs(TILE_WORDS)
-        self.item_ids, self.sizes = item_ids, np.diff(words.first)
-        owner = np.repeat(np.arange(len(texts)), np.diff(first))
-        order = np.argsort(runs, kind="stable")
-        self.runs, self.owner = runs[order], owner[order]
-        self.place = (np.arange(len(runs)) - first[owner])[order]
-        self.filter = np.zeros(1 << _FILTER_BITS, bool)
-        self.filter[runs >> np.uint64(64 - _FILTER_BITS)] = True
-
-    def seeds(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (index in ``runs``, index in this block's runs) of equal runs."""
-        near = np.flatnonzero(self.filter[runs >> np.uint64(64 - _FILTER_BITS)])
-        low = np.searchsorted(self.runs, runs[near], side="left")
-        count = np.searchsorted(self.runs, runs[near], side="right") - low
-        at = np.repeat(near, count)
-        return at, np.repeat(low - (np.cumsum(count) - count), count) + np.arange(len(at))
+_SLICES, _SLICE_BITS = 1024, 32768  # a bitmap of 4 MB, however large the benchmark
+_DOC, _ITEM = ["doc_id", "text_key"], ["item_id", "item_key"]
 
 
 def tile(item_at: np.ndarray, text_at: np.ndarray) -> list[int]:
@@ -83,71 +62,128 @@ def tile(item_at: np.ndarray, text_at: np.ndarray) -> list[int]:
     return tiles
 
 
-def _leaks(block: ItemBlock, texts: pa.Array, min_coverage: float) -> list[list[dict]]:
-    words = hash_words(texts, lower=True)
-    runs, first = words.runs(TILE_WORDS)
-    at, seed = block.seeds(runs)
-    text = np.searchsorted(first, at, side="right") - 1
-    pairs = defaultdict(list)
-    for i, (t, item) in enumerate(zip(text.tolist(), block.owner[seed].tolist())):
-        pairs[t, item].append(i)
-    found = [[] for _ in range(len(texts))]
-    for (t, item), own in pairs.items():
-        size = int(block.sizes[item])
-        if len(set(block.place[seed[own]].tolist())) * TILE_WORDS < min_coverage * size:
-            continue  # too few matching places to cover enough words
-        tiles = tile(block.place[seed[own]], at[own] - first[t])
-        if sum(tiles) >= min_coverage * size:
-            found[t].append({"item_id": block.item_ids[item], "n_tiles": len(tiles), "matched_words": sum(tiles),
-                             "item_words": size, "coverage": sum(tiles) / size})
-    return found
-
-
-def _blocks(benchmark: DataFrame) -> Iterator[ItemBlock]:
-    """The benchmark in blocks of bounded text size, read one item after the other."""
-    ids, texts, size = [], [], 0
-    for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
-        ids.append(row["item_id"])
-        texts.append(row["text"])
-        size += len(row["text"])
-        if size > BLOCK_BYTES:
-            yield ItemBlock(ids, texts)
-            ids, texts, size = [], [], 0
-    if ids:
-        yield ItemBlock(ids, texts)
-
-
-def leaked_items(spark: SparkSession, benchmark: DataFrame, text: Column, min_coverage: float = MIN_COVERAGE) -> Column:
-    """The benchmark items that each ``text`` leaks, as an array of structs.
-
-    Needs ``item_id`` and ``text`` in ``benchmark``. Blocks of at most 32 MB of items are
-    broadcast; a larger benchmark takes one pass of the texts for each block. Words are
-    compared without regard to the case of A-Z. An item leaks when tiles of at least five
-    words cover ``min_coverage`` of its words; items of fewer than five words never do,
-    nor do null and empty texts.
+def _item_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per run of ``TILE_WORDS`` words of each item."""
+    for batch in batches:
+        for part in slices(batch):
+            words = hash_words(part.column("text"), lower=True)
+            runs, first = words.runs(TILE_WORDS)
+            owner = np.repeat(np.arange(part.num_rows), np.diff(first))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(name).take(pa.array(owner)) for name in _ITEM]
+                + [pa.array(np.diff(words.first)[owner]), pa.array(np.arange(len(runs)) - first[owner]), pa.array(runs.view(np.int64))],
+                [*_ITEM, "item_words", "item_at", "run"])
+
+
+def _run_bitmap(runs: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which the top 25 bits of every run are marked."""
+    place = F.shiftrightunsigned("run", 39)
+    parts = (runs.groupBy(F.shiftrightunsigned("run", 54).alias("slice"))
+             .agg(F.bitmap_construct_agg(place % _SLICE_BITS).alias("bits")).collect())
+    bitmap = np.zeros((_SLICES, _SLICE_BITS // 8), np.uint8)
+    for part in parts:
+        bitmap[part["slice"]] = np.frombuffer(part["bits"], np.uint8)
+    return bitmap.reshape(-1)
+
+
+def _seed_finder(spark: SparkSession, bitmap: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keeps the documents with runs that the bitmap knows, and where those runs are."""
+    shared = spark.sparkContext.broadcast(bitmap)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                runs, first = hash_words(part.column("text"), lower=True).runs(TILE_WORDS)
+                place = (runs >> np.uint64(39)).astype(np.int64)
+                at = np.flatnonzero(shared.value[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+                ends = np.searchsorted(at, first)
+                owner = np.flatnonzero(np.diff(ends))
+                seeds = pa.StructArray.from_arrays(
+                    [pa.array(runs[at].view(np.int64)), pa.array(at - np.repeat(first[:-1], np.diff(ends)))], ["run", "text_at"])
+                lists = pa.ListArray.from_arrays(pa.array(np.append(ends[owner], len(at)).astype(np.int32)), seeds)
+                yield pa.RecordBatch.from_arrays([*(part.column(name).take(pa.array(owner)) for name in _DOC), lists], [*_DOC, "seeds"])
+
+    return find
+
+
+def telling_places(spread: np.ndarray, item_words: int, min_coverage: float) -> np.ndarray:
+    """Places of the runs of which every leaking document holds at least one.
+
+    ``spread`` says for each run of an item how many runs of the benchmark equal it. The
+    most widespread ones are left out for as long as all of them together cover too few
+    words for a leak, so an opening that many items share brings no pairs about.
     """
-    def finder(block: ItemBlock) -> Column:
-        shared = spark.sparkContext.broadcast(block)
-
-        @F.arrow_udf(_MATCHES)
-        def find(texts: pa.Array) -> pa.Array:
-            batch = pa.RecordBatch.from_arrays([texts], ["text"])
-            found = [x for part in slices(batch) for x in _leaks(shared.value, part.column(0), min_coverage)]
-            return pa.array(found, pa.list_(pa.struct([
-                ("item_id", pa.int64()), ("n_tiles", pa.int32()), ("matched_words", pa.int32()),
-                ("item_words", pa.int32()), ("coverage", pa.float64())])))
-
-        return find.asNondeterministic()(text)  # evaluated once, where the caller puts it
-
-    found = [finder(block) for block in _blocks(benchmark)]
-    return F.concat(*found) if found else F.array().cast(_MATCHES)
+    rank = np.empty(len(spread), np.int64)
+    rank[np.argsort(-spread, kind="stable")] = np.arange(len(spread))
+    covered_from = np.full(item_words, len(spread))
+    for i in range(TILE_WORDS):
+        covered_from[i:i + len(rank)] = np.minimum(covered_from[i:i + len(rank)], rank)
+    needed = max(1, int(np.ceil(min_coverage * item_words)))
+    return np.flatnonzero(rank >= np.sort(covered_from)[needed - 1])
+
+
+def _telling_runs(runs: DataFrame, min_coverage: float) -> DataFrame:
+    """``item`` and ``run`` of the telling runs of every item."""
+    @F.pandas_udf(ArrayType(IntegerType()))
+    def places(spread: pd.Series, item_words: pd.Series) -> pd.Series:
+        return pd.Series([telling_places(np.asarray(n), size, min_coverage) for n, size in zip(spread, item_words)], dtype=object)
+
+    counted = (runs.join(runs.groupBy("run").agg(F.count("*").alias("n")), "run").groupBy("item", "item_words")
+               .agg(F.sort_array(F.collect_list(F.struct("item_at", "run", "n"))).alias("runs")))
+    return (counted.select("item", "runs", F.explode(places("runs.n", "item_words")).alias("at"))
+            .select("item", F.get("runs.run", F.col("at")).alias("run")).distinct())
+
+
+@F.pandas_udf(ArrayType(IntegerType()))
+def _tiles(matches: pd.Series) -> pd.Series:
+    """The tile lengths of each list of matching places."""
+    def lengths(own) -> list[int]:
+        at = np.array([(m["item_at"], m["text_at"]) for m in own], np.int64)
+        return tile(at[:, 0], at[:, 1])
+
+    return pd.Series([lengths(own) for own in matches], dtype=object)
+
+
+def _leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min_coverage: float) -> tuple[DataFrame, DataFrame]:
+    """The leaks of each different document ``doc``, and a row per document that shares any run."""
+    id_type, item_type = (frame.schema[name].dataType.simpleString() for frame, name in ((docs, "doc_id"), (benchmark, "item_id")))
+    items = benchmark.where("text is not null").select("item_id", F.xxhash64("text").alias("item_key"), "text").dropDuplicates(_ITEM)
+    runs = stored(spark, items.mapInArrow(_item_runs, f"item_id {item_type}, item_key long, item_words long, item_at long, run long")
+                  .select(F.struct(*_ITEM).alias("item"), "item_words", "item_at", "run"), "benchmark-runs")
+    found = stored(spark, docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        _seed_finder(spark, _run_bitmap(runs)), f"doc_id {id_type}, text_key long, seeds array<struct<run:long,text_at:long>>")
+        .select(F.struct(*_DOC).alias("doc"), "seeds"), "benchmark-seeds")
+    seeds = found.dropDuplicates(["doc"]).select("doc", F.inline("seeds"))
+    pairs = seeds.select("doc", "run").distinct().join(_telling_runs(runs, min_coverage), "run").select("doc", "item").distinct()
+    matches = (pairs.join(runs, "item").join(seeds, ["doc", "run"]).groupBy("doc", "item", "item_words")
+               .agg(F.collect_list(F.struct("item_at", "text_at")).alias("matches"))
+               .where(TILE_WORDS * F.size(F.array_distinct("matches.item_at")) >= min_coverage * F.col("item_words")))
+    covered = F.aggregate("tiles", F.lit(0), lambda total, length: total + length)
+    leaks = (matches.select("doc", "item", "item_words", _tiles("matches").alias("tiles"))
+             .select("doc", "item.item_id", F.size("tiles").alias("n_tiles"), covered.alias("matched_words"),
+                     F.col("item_words").cast("int").alias("item_words"))
+             .withColumn("coverage", F.col("matched_words") / F.col("item_words")).where(F.col("coverage") >= min_coverage))
+    return leaks, found.select("doc")
 
 
 def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """One row per document and leaked item: ``doc_id``, ``item_id``, tiles, matched words and coverage.
 
-    Documents that leak nothing have no row; repeated rows are reported each. See
-    ``leaked_items``.
+    Needs ``doc_id`` and ``text``, and ``item_id`` and ``text`` in ``benchmark``; ids are of any
+    type, other columns are ignored. Words are compared without regard to the case of A-Z.
+    An item leaks when tiles of at least five words cover ``min_coverage`` of its words; items
+    of fewer than five words never do, nor do null and empty texts. Documents that leak nothing
+    have no row. Repeated documents are reported each, repeated items once; different texts
+    under one ``item_id`` are items of their own.
+
+    Only documents that share a run with the benchmark leave the task that reads them.
     """
-    return docs.select("doc_id", F.explode(leaked_items(spark, benchmark, F.col("text"), min_coverage)).alias("leak")).select(
-        "doc_id", "leak.*")
+    leaks, found = _leaks(spark, docs, benchmark, min_coverage)
+    return found.join(leaks, "doc").select("doc.doc_id", "item_id", "n_tiles", "matched_words", "item_words", "coverage")
+
+
+def without_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
+    """The rows of ``docs`` that leak no item of ``benchmark``, unchanged. See ``find_leaks``."""
+    leaks, _ = _leaks(spark, docs, benchmark, min_coverage)
+    leaking = stored(spark, leaks.select(F.col("doc").alias("__leaking")).distinct(), "leaking")
+    return docs.join(leaking, F.struct("doc_id", F.xxhash64("text").alias("text_key")) == F.col("__leaking"), "left_anti")
