@@ -17,14 +17,23 @@ from txrisk.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without an identifiable language; ``lang`` becomes the one found."""
+    """Drop documents without an identifiable language; ``lang`` becomes the one found.
+
+    Null texts and texts without a letter go; repeated rows are judged alike. Where no
+    document names a language there is nothing to learn from, and all rows stay.
+    """
+    if docs.where("lang is not null and text is not null").isEmpty():
+        return docs
     found = language_mix.language_mix(spark, docs, F.col("text"))
     return (docs.withColumn("__found", found).where(F.col("__found.lang_pred") != language_mix.UNKNOWN)
             .withColumn("lang", F.col("__found.lang_pred")).select(*docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut line passages that occurred before; documents of which nothing is left go."""
+    """Cut line passages that occurred before; documents of which nothing is left go.
+
+    Null texts stay, and so do texts without a word. Repeated rows are cut alike.
+    """
     cleaned = line_dedup.remove_repeated_lines(spark, docs)
     counted = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
     return cleaned.where((F.col("n_removed") == 0) | has_word(F.col("text"))).withColumns(counted).select(*docs.columns)
@@ -38,13 +47,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain items of the table ``benchmark``."""
+    """Drop documents that contain items of the table ``benchmark``, each of their repeated rows too; null texts stay."""
     benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
     return decontaminate.without_leaks(spark, docs, benchmark)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the remaining documents into training sequences."""
+    """Pack the remaining documents into training sequences; null texts count as empty, repeated rows are packed each."""
     return packing.pack_documents(spark, docs)
 
 
