@@ -63,6 +63,23 @@ def test_repeated_line_windows_go_and_first_ones_stay(spark, docs):
     assert got[0]["found"] == "x" and got[0]["window"] == "y"
 
 
+def test_repeated_lines_match_brute_force(spark):
+    pick = random.Random(12)
+    texts = ["\n".join(pick.choice(["a", "b", "c c", "", " "]) for _ in range(pick.randint(1, 12))) for _ in range(60)]
+    seen, want = set(), []
+    for i, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for at in range(max(1, len(lines) - 2)):
+            window = tuple(lines[at:at + 3])
+            if WORD.search("".join(window)):
+                gone |= set(range(at, min(at + 3, len(lines)))) if window in seen else set()
+                seen.add(window)
+        want.append((i, "\n".join(x for at, x in enumerate(lines) if at not in gone), len(lines), len(gone)))
+    frame = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(5)
+    assert sum(r[3] > 0 for r in want) > 20
+    assert _rows(line_dedup.remove_repeated_lines(spark, frame), "doc_id", "text", "n_lines", "n_removed") == sorted(want, key=repr)
+
+
 def test_copies_of_texts_shorter_than_a_window_go(spark):
     texts = ["one line", "one line", "two\nlines", "two\nlines", "two", "two\nlines\n", "two\nlines\nmore", " ", " ", None, "one line"]
     frame = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")
@@ -181,6 +198,26 @@ def test_quality_scores_separate_junk_on_held_out_texts(spark):
     assert np.mean([p == q for p, q in held]) > 0.95 and 0 <= got[900]["score"] <= 1 and got[900]["score"] == got[901]["score"]
 
 
+def test_long_labelled_texts_teach_quality_too(spark):
+    rows = [(i, _prose(600 + i, 6000) if i % 2 else "buy now cheap !!! click $$$ " * 1500, i % 2) for i in range(20)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, quality int")
+    assert min(len(r[1]) for r in rows) > compression_quality.SAMPLE_TEXT_CHARS
+    got = {r["doc_id"]: r["predicted"] for r in compression_quality.score_quality(spark, docs, labels).collect()}
+    assert got == {i: quality for i, _, quality in rows}
+
+
+def test_only_the_commonest_languages_are_learned(spark):
+    rows = [("aa", "alpha beta")] * 3 + [("bb", "gamma delta")] * 2 + [(f"stray{i}", "x") for i in range(9)]
+    languages, table = language_mix.learn_languages(spark.createDataFrame(rows, "lang string, text string"), 2)
+    assert languages == ["aa", "bb"] and table.shape == (2, language_mix.BUCKETS)
+
+
+def test_a_corpus_without_languages_goes_on_whole(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, "en")], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 2
+
+
 def test_leaks_are_found_in_any_order(spark):
     item = _prose(50, 40).split()
     rows = [(1, f"{_prose(51, 50)} {' '.join(item)} end"), (2, " ".join(item[20:] + ["between"] + item[:20]).upper()),
@@ -275,6 +312,30 @@ def test_near_duplicates_share_the_smallest_id(spark, docs):
     assert [got[i]["n_shingles"] for i in (8, 9, 10, 11)] == [0, 0, 0, 1] and got[9]["kept"]
 
 
+def test_near_duplicates_match_brute_force(spark):
+    pick = random.Random(13)
+    texts = [_prose(500 + i, pick.choice([3, 8, 40, 120])) for i in range(15)]
+    for _ in range(100):  # copies with some words changed, close to the least similarity on either side
+        words = pick.choice(texts).split()
+        for _ in range(pick.randint(0, 1 + len(words) // 35)):
+            words[pick.randrange(len(words))] = f"new{pick.randrange(10 ** 6)}"
+        texts.append(" ".join(words).upper() if pick.random() < 0.2 else " ".join(words))
+    sets = []
+    for text in texts:
+        words = text.lower().split()
+        sets.append({tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))})
+    group = [*range(len(texts))]
+    for j in range(len(texts)):
+        for i in range(j):
+            if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    want = [(i, len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group))]
+    frame = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(5)
+    assert 20 < len(set(group)) < 100
+    assert _rows(near_dedup.find_near_duplicates(spark, frame), "doc_id", "n_shingles", "component_id", "kept") == sorted(want, key=repr)
+
+
 def test_one_row_of_each_group_of_near_duplicates_goes_on(spark):
     text, other = _prose(1, 300), _prose(2, 300)
     rows = [(1, text), (1, text), (1, text + " end"), (1, other), (2, text), (3, None), (3, None), (3, "!"), (None, text),

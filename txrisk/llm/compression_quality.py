@@ -85,19 +85,21 @@ class CompressionScorer:
 def learn_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> CompressionScorer | None:
     """Dictionaries and calibration from labelled documents outside the held-out fifth.
 
-    At most ``sample_docs`` texts of each label (the first by a hash of the id) of up to
-    30,000 characters are used: half for the dictionaries, half for the calibration,
-    where each label has its true weight. None when either label has fewer than two texts.
+    At most ``sample_docs`` texts of each label (the first by a hash of the id) are used:
+    half for the dictionaries, half for the calibration, where each label has its true
+    weight. Texts of over 30,000 characters lend that many from their middle. None when
+    either label has fewer than two texts.
     """
     marked = (labels.where("doc_id is not null and quality in (0, 1)").where(~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("other"))
               .where("quality = other").select("doc_id", "quality"))
     totals = {r["quality"]: r["count"] for r in marked.groupBy("quality").count().collect()}
-    short = docs.where((F.length("text") > 0) & (F.length("text") <= SAMPLE_TEXT_CHARS)).select("doc_id", "text")
+    middle = F.greatest(F.lit(1), F.floor((F.length("text") - SAMPLE_TEXT_CHARS) / 2) + 1).cast("int")
+    excerpts = docs.where(F.length("text") > 0).select("doc_id", F.substring("text", middle, F.lit(SAMPLE_TEXT_CHARS)).alias("text"))
     texts: dict[int, list[str]] = {}
     for quality in (0, 1):
         chosen = marked.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
-        found = short.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+        found = excerpts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
         texts[quality] = [r["text"] for r in found.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs).collect()]
     if min(map(len, texts.values())) < 2:
         return None

@@ -27,6 +27,7 @@ UNKNOWN = "und"
 #: The least likelihood a word has in any language, relative to its best one: words such
 #: as names and numbers say little about the language.
 LEAST_SHARE = 1e-4
+MAX_LANGUAGES = 200
 
 
 def held_out(doc_id: Column) -> Column:
@@ -51,12 +52,16 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (code * np.uint32(2654435761)) >> np.uint32(16), first, words.first
 
 
-def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
+def learn_languages(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> tuple[list[str], np.ndarray]:
     """The languages in ``lang`` and the log-likelihood of every n-gram bucket in each.
 
-    Counts all whole texts with a language: per-task sums, then one small aggregate of at
-    most 65,536 rows per language, which also bounds what reaches the driver.
+    Learns the ``max_languages`` with the most texts, so that a column full of stray values
+    stays harmless, and counts all their whole texts: per-task sums, then one aggregate of
+    at most 65,536 rows per language, which also bounds what reaches the driver.
     """
+    labelled = docs.where("lang is not null and text is not null").select("lang", "text")
+    learned = [r["lang"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
@@ -73,7 +78,7 @@ def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(at), pa.string()), pa.array(at.astype(np.int32)),
                                               pa.array(seen[at].astype(np.int64))], ["lang", "bucket", "n"])
 
-    counted = (docs.where("lang is not null and text is not null").select("lang", "text")
+    counted = (labelled.where(F.col("lang").isin(learned))
                .mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
     found = counted.toPandas()
     languages = sorted(found["lang"].unique())
