@@ -46,3 +46,15 @@ def test_null_keys_give_null_counts(spark):
     out = features.add_identity_counts(df).collect()
     assert all(r["device_id_count"] is None for r in out)
     assert all(r["user_total_transactions"] == 2 for r in out)
+
+
+def test_velocity_of_a_busy_user_matches_brute_force(spark):
+    start = dt.datetime(2024, 1, 1)
+    spec = [(i, None if i % 41 == 0 else i % 5 // 4, "d", None if i % 37 == 0 else start + dt.timedelta(minutes=i * i % 4001))
+            for i in range(600)]
+    out = {r["purchase_id"]: r for r in features.add_velocity(_rows(spark, spec)).collect()}
+    for hours in (1, 24):
+        for i, user, _, at in spec:
+            same = [(t, j) for j, u, _, t in spec if None not in (user, at, t) and u == user]
+            want = sum(at - dt.timedelta(hours=hours) < t < at or (t == at and j <= i) for t, j in same)
+            assert out[i][f"tx_count_user_id_{hours}h"] == want

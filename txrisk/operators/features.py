@@ -1,10 +1,9 @@
 """Behavioural features of purchases: time since signup, calendar, velocity, shared identities.
 
-Velocity counts a user's purchases in a trailing window. A window partitioned by
-user alone would put a heavy user (one account can hold a large share of all rows)
-into a single task, so rows are partitioned by user *and* time bucket instead, the
-bucket as wide as the longest window; each row is also copied into the next bucket
-as context, so every trailing window is complete inside one (user, bucket) partition.
+Velocity counts a user's purchases in a trailing window. Rows of one user and moment are
+counted first, and only these counts meet in a window: a heavy user (one account can hold
+a large share of all rows) brings no more of them to a task than two days have moments.
+The rows themselves are joined with the result, which adaptive execution splits by size.
 
 Counts of rows sharing a device, IP or user are a grouped count joined back: the
 count is combined map-side; small count tables are broadcast after a size estimate,
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, seconds_between, weekday_monday0
 
 VELOCITY_WINDOWS = {"tx_count_user_id_1h": MICROS_PER_HOUR, "tx_count_user_id_24h": MICROS_PER_DAY}
+NO_MOMENT = 1 << 62  # microseconds before 1970 that no timestamp reaches
 IDENTITY_COUNTS = {"device_id_count": "device_id", "ip_address_count": "ip_address", "user_total_transactions": "user_id"}
 
 
@@ -40,33 +40,28 @@ def add_velocity(df: DataFrame, windows: dict | None = None, user_col: str = "us
     exactly t whose ``id_col`` is not greater than its own. Rows without a user or
     time get 0 and are never counted. ``id_col`` must be unique.
 
-    One pass: every valid row is emitted twice by ``explode``, itself in its bucket and
-    a context copy in the next bucket; rows without a user or time go to partitions of
-    their own, spread by a hash of the id.
+    Counts per moment are partitioned by user and stretches as wide as the longest window,
+    each also copied into the next stretch, so that no window reaches beyond its partition.
     """
     windows = windows or VELOCITY_WINDOWS
     width = max(windows.values())
-    us = epoch_micros(time_col)
     valid = F.col(user_col).isNotNull() & F.col(time_col).isNotNull()
-    b = F.floor(us / width)
-    spread = F.pmod(F.xxhash64(F.col(id_col)), F.lit(4096))
-    copies = F.when(valid, F.array(F.struct(b.alias("_b"), F.lit(False).alias("_ctx")),
-                                   F.struct((b + 1).alias("_b"), F.lit(True).alias("_ctx")))) \
-        .otherwise(F.array(F.struct(spread.alias("_b"), F.lit(False).alias("_ctx"))))
-    staged = df.select("*", us.alias("_us"), valid.alias("_valid"), F.inline(copies))
-    keys = [user_col, "_b", "_valid"]
-    part = Window.partitionBy(*keys).orderBy("_us")
-    ties = Window.partitionBy(*keys, "_us")
-    tie_rank = Window.partitionBy(*keys, "_us").orderBy(id_col)
-    later_ties = F.count(F.lit(1)).over(ties) - F.row_number().over(tie_rank)
+    nowhere = F.pmod(F.xxhash64(id_col), F.lit(4096)) - NO_MOMENT  # spreads the rows that count for nothing
+    rows = df.withColumn("_at", F.when(valid, epoch_micros(time_col)).otherwise(nowhere))
+    stretch = F.floor(F.col("_at") / width)
+    copies = F.array(F.struct(stretch.alias("_part"), F.lit(False).alias("_copy")),
+                     F.struct((stretch + 1).alias("_part"), F.lit(True).alias("_copy")))
+    moments = rows.where(valid).groupBy(user_col, "_at").agg(F.count(id_col).alias("_n")).select("*", F.inline(copies))
     # Rows in (t - w, t] as the difference of two running counts: both frames start at the
     # partition's first row and only grow, so each is one incremental pass, whatever the
     # number of rows inside a window.
-    upto_now = F.count(F.lit(1)).over(part.rangeBetween(Window.unboundedPreceding, 0))
-    counts = [F.when(F.col("_valid"),
-                     upto_now - F.count(F.lit(1)).over(part.rangeBetween(Window.unboundedPreceding, -w)) - later_ties)
-              .otherwise(F.lit(0)).cast("bigint").alias(name) for name, w in windows.items()]
-    return staged.select(*df.columns, "_ctx", *counts).where(~F.col("_ctx")).drop("_ctx")
+    order = Window.partitionBy(user_col, "_part").orderBy("_at")
+    upto = {end: F.coalesce(F.sum("_n").over(order.rangeBetween(Window.unboundedPreceding, end)), F.lit(0))
+            for end in (0, *[-w for w in windows.values()])}
+    trailing = moments.select(user_col, "_at", "_n", "_copy", *[(upto[0] - upto[-w]).alias(name) for name, w in windows.items()])
+    later_ties = F.col("_n") - F.row_number().over(Window.partitionBy(user_col, "_at").orderBy(id_col))
+    return rows.join(trailing.where(~F.col("_copy")), [user_col, "_at"], "left").select(
+        *df.columns, *[F.coalesce(F.col(name) - later_ties, F.lit(0)).cast("bigint").alias(name) for name in windows])
 
 
 def add_identity_counts(df: DataFrame, counts: dict | None = None, max_broadcast_keys: int = 1_000_000) -> DataFrame:
