@@ -1,4 +1,7 @@
 import datetime as dt
+import re
+
+from pyspark.sql import functions as F
 
 from txrisk.operators import features
 from txrisk.sources import schemas
@@ -58,3 +61,27 @@ def test_velocity_of_a_busy_user_matches_brute_force(spark):
             same = [(t, j) for j, u, _, t in spec if None not in (user, at, t) and u == user]
             want = sum(at - dt.timedelta(hours=hours) < t < at or (t == at and j <= i) for t, j in same)
             assert out[i][f"tx_count_user_id_{hours}h"] == want
+
+
+def test_stored_rows_are_shuffled_whole_only_once(spark, tmp_path):
+    start = dt.datetime(2024, 1, 1)
+    spec = [(i, None if i % 41 == 0 else i % 7, None if i % 13 == 0 else f"d{i % 11}",
+             None if i % 37 == 0 else start + dt.timedelta(minutes=i * i % 4001)) for i in range(300)]
+    _rows(spark, spec).withColumn("n", F.monotonically_increasing_id()).write.parquet(f"{tmp_path}/rows")
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    want = features.add_fraud_features(stored).drop("n")
+    for most_keys in (0, 1_000_000):
+        got = features.add_stored_fraud_features(stored, "n", max_broadcast_keys=most_keys)
+        assert sorted(map(str, got.drop("n").collect())) == sorted(map(str, want.collect()))
+
+
+def test_counting_does_not_shuffle_whole_rows(spark, tmp_path, capsys):
+    _rows(spark, [(1, 1, "d", dt.datetime(2024, 1, 1))]).withColumn("n", F.lit(0)).write.parquet(f"{tmp_path}/rows")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        features.add_stored_fraud_features(spark.read.parquet(f"{tmp_path}/rows"), "n", max_broadcast_keys=0).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", capsys.readouterr().out)
+    assert len(shuffled) > 3 and sum("browser" in columns for columns in shuffled) == 1
