@@ -71,3 +71,10 @@ def test_grid_search_reports_every_candidate_and_fold(spark, tmp_path):
     assert (tmp_path / "best_model").exists()
     with pytest.raises(ValueError):
         training.tune(spark, df, "random_forest", grid, "bayes")
+
+
+def test_training_input_stores_no_zeros(spark):
+    rows = spark.createDataFrame([([1.5] + [0.0] * 99, 1), ([2.0] * 100, 0)], "features array<double>, class int")
+    few, many = (r["_vec"] for r in models.training_frame(rows, False).orderBy("_label", ascending=False).collect())
+    assert (len(few.values), few.size, many.size) == (1, 100, 100)
+    assert list(few.toArray()) == [1.5] + [0.0] * 99
