@@ -77,3 +77,12 @@ def test_strip_is_idempotent(spark):
     twice = cleaning.strip_strings(once)
     assert once.collect() == twice.collect() == [("x y",)]
     assert F is not None
+
+
+def test_first_row_of_a_key_keeps_its_values(spark):
+    rows = spark.createDataFrame([(2, 1, 0.0, "b"), (1, 1, -0.0, "a"), (3, None, None, "c"), (4, None, None, None)],
+                                 "id long, user long, value double, name string")
+    kept = cleaning.keep_first_per_key(rows, ["user", "value"], "id")
+    assert sorted(map(str, kept.collect())) == ["Row(id=1, user=1, value=-0.0, name='a')", "Row(id=3, user=None, value=None, name='c')"]
+    whole = cleaning.keep_first_per_key(rows.select("id", "user"), ["user"], "id")
+    assert sorted(whole.collect(), key=str) == [(1, 1), (3, None)]

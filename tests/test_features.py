@@ -3,6 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from txrisk.functions.time import epoch_micros
 from txrisk.operators import features
 from txrisk.sources import schemas
 
@@ -85,3 +86,14 @@ def test_counting_does_not_shuffle_whole_rows(spark, tmp_path, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", capsys.readouterr().out)
     assert len(shuffled) > 3 and sum("browser" in columns for columns in shuffled) == 1
+
+
+def test_few_moments_are_copied_for_the_next_stretch(spark, monkeypatch):
+    start = dt.datetime(2024, 1, 1)
+    spec = [(i, i % 2, "d", start + dt.timedelta(hours=5 * i)) for i in range(200)]
+    sizes, inline = [], F.inline
+    monkeypatch.setattr(features.F, "inline", lambda copies: sizes.append(copies) or inline(copies))
+    out = {r["purchase_id"]: r["tx_count_user_id_24h"] for r in features.add_velocity(_rows(spark, spec)).collect()}
+    assert [out[i] for i in range(200)] == [min(i // 2 + 1, 3) for i in range(200)]
+    moments = _rows(spark, spec).select("user_id", epoch_micros("purchase_time").alias("_at"))
+    assert moments.select(F.sum(F.size(sizes[0]))).first()[0] < 1.2 * 200
