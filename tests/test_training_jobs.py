@@ -1,10 +1,13 @@
 """Fitting jobs from raw tables to scores, with few trees and rounds so that they end quickly."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from txrisk.operators import preprocessing as pp
 from txrisk.plans import common, thresholds, training
+from txrisk.sources import schemas
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +110,14 @@ def test_threshold_strategies_share_one_model(spark, small_dir, tmp_path, reuse,
     for fold in range(5):
         used = spark.read.parquet(str(tmp_path / "fold_rows" / str(fold))).where("not synthetic")
         assert used.join(folds.where(F.col("fold") == fold), "row_id").isEmpty()
+
+
+def test_only_what_models_use_is_stored_for_training(spark, tmp_path):
+    at = dt.datetime(2024, 1, 1)
+    rows = [(i, i % 3, at, at + dt.timedelta(minutes=i), 10.0, f"d{i % 2}", "Ads", "Chrome", "M", 30.0, 5.0, 0) for i in range(9)]
+    spark.createDataFrame(rows, schemas.PURCHASES).write.parquet(f"{tmp_path}/purchases.parquet")
+    spark.createDataFrame([(0.0, 9.0, "Chile")], schemas.IP_RANGES).write.parquet(f"{tmp_path}/ip_ranges.parquet")
+    stored = training._enriched(spark, str(tmp_path), f"{tmp_path}/models")
+    assert stored.columns == training.select_features(spark, str(tmp_path)).columns
+    assert {(r["country"], r["user_total_transactions"], r["ip_address_count"]) for r in stored.collect()} == {("Chile", 3, 9)}
+    assert {"device_id", "user_id"} < set(training._enriched(spark, str(tmp_path), f"{tmp_path}/all", all_columns=True).columns)
